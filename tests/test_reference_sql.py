@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from civiq.operators import cleaning
+from civiq.operators import cleaning, feed
 from civiq.plans import training
 from tests.oracle import assert_matches
 
@@ -28,3 +28,26 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_matches(job(spark, data_dir), data_dir, sql)
+
+
+
+
+FEED_CASES = [
+    (feed.latest_row_per_ticket, feed.LATEST_ROW_PER_TICKET_SQL),
+    (feed.changed_since_day, feed.CHANGED_SINCE_DAY_SQL),
+    (feed.created_since_day, feed.CREATED_SINCE_DAY_SQL),
+    (feed.changed_between_days, feed.CHANGED_BETWEEN_DAYS_SQL),
+    (feed.capped_delta_batches, feed.CAPPED_DELTA_BATCHES_SQL),
+    (feed.delta_size_per_day_job, feed.DELTA_SIZE_PER_DAY_SQL),
+    (feed.stale_feed_rows, feed.STALE_FEED_ROWS_SQL),
+    (feed.landed_twice_rows, feed.LANDED_TWICE_ROWS_SQL),
+    (feed.key_spelling_conflicts_job, feed.KEY_SPELLING_CONFLICTS_SQL),
+    (feed.missed_fetch_days_job, feed.MISSED_FETCH_DAYS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", FEED_CASES, ids=[c[0].__name__ for c in FEED_CASES])
+def test_feed_matches_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    assert_matches(job(spark, data_dir), data_dir, sql)
