@@ -7,8 +7,8 @@ import os
 
 import pytest
 
-from civiq.operators import cleaning, feed
-from civiq.plans import training
+from civiq.operators import cleaning, feed, merge
+from civiq.plans import ingest, training
 from tests.oracle import assert_matches
 
 CASES = [
@@ -51,3 +51,20 @@ FEED_CASES = [
 def test_feed_matches_reference_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_matches(job(spark, data_dir), data_dir, sql)
+
+
+INGEST_CASES = [
+    (ingest.ingest_daily_feed, merge.INGEST_DAILY_FEED_SQL),
+    (ingest.first_full_load, merge.FIRST_FULL_LOAD_SQL),
+    (ingest.upsert_feed_raw, merge.UPSERT_FEED_RAW_SQL),
+    (ingest.ingest_newest_wins, merge.INGEST_NEWEST_WINS_SQL),
+    (ingest.conform_feed_rows, merge.CONFORM_FEED_ROWS_SQL),
+    (ingest.advance_checkpoint_job, merge.ADVANCE_CHECKPOINT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", INGEST_CASES, ids=[c[0].__name__ for c in INGEST_CASES])
+def test_ingest_matches_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    assert_matches(job(spark, data_dir), data_dir, sql)
