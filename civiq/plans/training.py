@@ -106,3 +106,106 @@ def training_table_hours(spark, data_dir: str) -> DataFrame:
 def training_table_days(spark, data_dir: str) -> DataFrame:
     from civiq.sources.tables import read_table
     return training_table(read_table(spark, data_dir, "ticket_store"), "days")
+
+
+# ------------------------------------------------------------------ summaries
+
+def cleaning_stage_counts(store: DataFrame) -> DataFrame:
+    """Rows and columns after each step of building the training rows.
+
+    Stages 1-4 come from one conditional-count pass over the stored table and
+    stages 5-6 from one pass over the exploded rows; the six rows are unpivoted
+    from those two one-row aggregates."""
+    from civiq.functions import parse_instant as pi
+    complete = F.lit(True)
+    for c in REQUIRED_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    resolved = F.col("state") == F.lit(RESOLVED_STATE)
+    derived = resolved & complete & pi("timestamp").isNotNull() & pi("last_activity").isNotNull()
+    first = store.agg(
+        F.count(F.lit(1)).alias("read"),
+        F.sum(resolved.cast("long")).alias("resolved"),
+        F.sum((resolved & complete).cast("long")).alias("complete"),
+        F.sum(F.coalesce(derived, F.lit(False)).cast("long")).alias("derived"))
+    n_read = len([c for c in STORE_COLUMNS if c != "coords"])
+    early = first.selectExpr(
+        f"stack(4, 1, 'read', read, {n_read}, 2, 'resolved', coalesce(resolved, 0L), {n_read}, "
+        f"3, 'complete', coalesce(complete, 0L), {n_read}, 4, 'derived', coalesce(derived, 0L), 4) "
+        "AS (stage_no, stage, rows, columns)")
+    rows = training_table(store, "hours")
+    later = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.countDistinct("type") + F.countDistinct("district") + F.countDistinct("province") + 1)
+        .alias("width")).selectExpr(
+        "stack(2, 5, 'exploded', n, 4, 6, 'encoded', n, CAST(width AS INT)) "
+        "AS (stage_no, stage, rows, columns)")
+    return early.unionByName(later).select(
+        F.col("stage_no").cast("int"), "stage", F.col("rows").cast("bigint"),
+        F.col("columns").cast("int"))
+
+
+def label_frequency(store: DataFrame) -> DataFrame:
+    """Per distinct label (exact text): tickets carrying it and label rows."""
+    from civiq.operators.cleaning import ticket_labels
+    return ticket_labels(store).groupBy("label").agg(
+        F.countDistinct("ticket_id").alias("tickets"), F.count(F.lit(1)).alias("label_rows"))
+
+
+def describe_durations(rows: DataFrame) -> DataFrame:
+    from civiq.operators.profiling import describe_column
+    return describe_column(rows, "duration")
+
+
+CLEANING_STAGE_COUNTS_SQL = f"""
+WITH base AS (
+  SELECT *, state = '{RESOLVED_STATE}' AS r, ({_REQUIRED_SQL}) AS c,
+         {S.instant('"timestamp"')} IS NOT NULL AND {S.instant('last_activity')} IS NOT NULL AS d
+  FROM ticket_store),
+tt AS ({TRAINING_TABLE_HOURS_SQL})
+SELECT 1 AS stage_no, 'read' AS stage, count(*) AS rows, 17 AS columns FROM base
+UNION ALL SELECT 2, 'resolved', count(*) FILTER (WHERE r), 17 FROM base
+UNION ALL SELECT 3, 'complete', count(*) FILTER (WHERE r AND c), 17 FROM base
+UNION ALL SELECT 4, 'derived', count(*) FILTER (WHERE r AND c AND d), 4 FROM base
+UNION ALL SELECT 5, 'exploded', count(*), 4 FROM tt
+UNION ALL SELECT 6, 'encoded', count(*),
+  CAST(count(DISTINCT type) + count(DISTINCT district) + count(DISTINCT province) + 1 AS INTEGER) FROM tt
+"""
+
+LABEL_FREQUENCY_SQL = f"""
+SELECT labels[pos] AS label, count(DISTINCT ticket_id) AS tickets, count(*) AS label_rows
+FROM (SELECT ticket_id, {S.labels('type')} AS labels FROM ticket_store WHERE type IS NOT NULL)
+CROSS JOIN LATERAL (SELECT unnest(range(1, len(labels) + 1)) AS pos)
+GROUP BY 1
+"""
+
+DESCRIBE_DURATIONS_SQL = f"""
+WITH tt AS ({TRAINING_TABLE_HOURS_SQL})
+SELECT 'count' AS statistic, CAST(count(duration) AS DOUBLE) AS value FROM tt
+UNION ALL SELECT 'mean', avg(duration) FROM tt
+UNION ALL SELECT 'std', stddev_samp(duration) FROM tt
+UNION ALL SELECT 'min', min(duration) FROM tt
+UNION ALL SELECT 'max', max(duration) FROM tt
+UNION ALL SELECT '25%', quantile_cont(duration, 0.25) FROM tt
+UNION ALL SELECT '50%', quantile_cont(duration, 0.5) FROM tt
+UNION ALL SELECT '75%', quantile_cont(duration, 0.75) FROM tt
+"""
+
+
+def cleaning_stage_counts_job(spark, data_dir: str) -> DataFrame:
+    from civiq.sources.tables import read_table
+    return cleaning_stage_counts(read_table(spark, data_dir, "ticket_store"))
+
+
+def label_frequency_job(spark, data_dir: str) -> DataFrame:
+    from civiq.sources.tables import read_table
+    return label_frequency(read_table(spark, data_dir, "ticket_store"))
+
+
+def describe_durations_job(spark, data_dir: str) -> DataFrame:
+    return describe_durations(training_table_hours(spark, data_dir))
+
+
+def approx_duration_quantiles(spark, data_dir: str) -> DataFrame:
+    """Approximate duration percentiles for inputs too large to sort."""
+    from civiq.operators.profiling import approx_quantiles
+    return approx_quantiles(training_table_hours(spark, data_dir), "duration")

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from civiq.operators import cleaning, feed, merge
+from civiq.operators import cleaning, feed, merge, profiling
 from civiq.plans import ingest, training
 from tests.oracle import assert_matches
 
@@ -68,3 +68,20 @@ INGEST_CASES = [
 def test_ingest_matches_reference_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_matches(job(spark, data_dir), data_dir, sql)
+
+
+PROFILE_CASES = [
+    (profiling.feed_column_profile_job, profiling.FEED_COLUMN_PROFILE_SQL),
+    (profiling.store_column_profile, profiling.STORE_COLUMN_PROFILE_SQL),
+    (profiling.describe_wine, profiling.DESCRIBE_WINE_SQL),
+    (training.cleaning_stage_counts_job, training.CLEANING_STAGE_COUNTS_SQL),
+    (training.label_frequency_job, training.LABEL_FREQUENCY_SQL),
+    (training.describe_durations_job, training.DESCRIBE_DURATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", PROFILE_CASES, ids=[c[0].__name__ for c in PROFILE_CASES])
+def test_profiles_match_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    assert_matches(job(spark, data_dir), data_dir, sql)
