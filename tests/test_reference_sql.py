@@ -7,8 +7,8 @@ import os
 
 import pytest
 
-from civiq.operators import cleaning, feed, merge, profiling
-from civiq.plans import ingest, training
+from civiq.operators import cleaning, feed, merge, profiling, runs
+from civiq.plans import features, ingest, training
 from tests.oracle import assert_matches
 
 CASES = [
@@ -85,3 +85,20 @@ PROFILE_CASES = [
 def test_profiles_match_reference_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_matches(job(spark, data_dir), data_dir, sql)
+
+
+MODEL_INPUT_CASES = [
+    (runs.run_metrics_table_job, runs.RUN_METRICS_TABLE_SQL),
+    (runs.best_run_per_model_job, runs.BEST_RUN_PER_MODEL_SQL),
+    (runs.latest_model_version_job, runs.LATEST_MODEL_VERSION_SQL),
+    (runs.double_registered_runs, runs.DOUBLE_REGISTERED_RUNS_SQL),
+    (features.category_vocabulary, features.CATEGORY_VOCABULARY_SQL),
+    (features.one_hot_tickets, features.ONE_HOT_TICKETS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MODEL_INPUT_CASES, ids=[c[0].__name__ for c in MODEL_INPUT_CASES])
+def test_model_inputs_match_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    assert_matches(job(spark, data_dir), data_dir, sql)
