@@ -27,6 +27,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subfolders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the sub-folders of ``root`` (none when it does not exist)."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
 def completed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Names of the sub-folders of ``root`` starting with ``prefix`` that carry a
     ``_SUCCESS`` marker."""
