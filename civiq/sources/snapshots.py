@@ -69,6 +69,7 @@ class SnapshotTable:
                 if n[len(self.PREFIX):].isdigit()]
 
     def latest(self) -> int | None:
+        """Greatest committed version; 0 for the base when nothing is written."""
         found = self.versions()
         if found:
             return max(found)
@@ -81,7 +82,7 @@ class SnapshotTable:
         v = self.latest() if version is None else version
         if v is None:
             raise FileNotFoundError(f"no completed version under {self.root}")
-        path = self.base if v == 0 else self.version_path(v)
+        path = self.base if (v == 0 and self.base) else self.version_path(v)
         return self.spark.read.parquet(path)
 
     def write(self, df: DataFrame, version: int) -> str:
