@@ -44,7 +44,7 @@ from civiq.session import scratch_path
 
 #: Columns written to every snapshot version: the 18 stored columns, the seq of
 #: the feed row each came from and the winning seq of rows this version changed.
-SNAPSHOT_EXTRA = [SEQ_COL, "_wseq"]
+SNAPSHOT_EXTRA = [SEQ_COL, "_wseq", "_matched"]
 
 
 def store_ddl() -> str:
@@ -82,23 +82,32 @@ def ensure_target(spark: SparkSession, store: SnapshotTable) -> None:
 
 
 def ingest(spark: SparkSession, feed: DataFrame, store: SnapshotTable, run_day=None,
-           newest_wins: bool = False, version: int | None = None) -> IngestResult:
+           newest_wins: bool = False, version: int | None = None,
+           observe: bool = True) -> IngestResult:
     """Merge ``feed`` rows into the newest version of ``store`` and commit the
     next version.  ``version`` fixes the version number (a stream names versions
-    by batch id, so a replayed batch finds its version already written)."""
+    by batch id, so a replayed batch finds its version already written).
+
+    With ``observe`` the report's counts are gathered by ``Observation`` during
+    the version write.  Inside a streaming ``foreachBatch`` observations are not
+    delivered, so there the counts come from small aggregates instead."""
     ensure_target(spark, store)
     previous = store.latest()
     before = store.read(previous) if previous is not None else _empty_store(spark)
     target = version if version is not None else (previous or 0) + 1
 
-    read_obs = Observation("feed")
-    observed = feed.observe(
-        read_obs, F.count(F.lit(1)).alias("rows_read"),
-        F.sum((~complete_condition(RAW_COLUMNS)).cast("long")).alias("dropped"))
+    feed_aggs = [F.count(F.lit(1)).alias("rows_read"),
+                 F.sum((~complete_condition(RAW_COLUMNS)).cast("long")).alias("dropped")]
+    accepted_aggs = [F.max(parse_instant("last_activity")).alias("last_update")]
+    if observe:
+        read_obs = Observation("feed")
+        observed = feed.observe(read_obs, *feed_aggs)
+    else:
+        observed = feed
     accepted, rejected = split_accepted(observed)
-    accepted_obs = Observation("accepted")
-    accepted = accepted.observe(
-        accepted_obs, F.max(parse_instant("last_activity")).alias("last_update"))
+    if observe:
+        accepted_obs = Observation("accepted")
+        accepted = accepted.observe(accepted_obs, *accepted_aggs)
     if newest_wins:
         readable = parse_instant("last_activity").isNotNull()
         rejected = rejected.unionByName(
@@ -107,17 +116,22 @@ def ingest(spark: SparkSession, feed: DataFrame, store: SnapshotTable, run_day=N
         merged = merge_newest(before, accepted)
     else:
         merged = merge_by_seq(before, winners_by_seq(accepted))
-    merged_obs = Observation("merge")
-    merged = merged.observe(
-        merged_obs,
+    merge_aggs = [
         F.sum((F.col("_wseq").isNotNull() & ~F.col("_matched")).cast("long")).alias("inserted"),
-        F.sum((F.col("_wseq").isNotNull() & F.col("_matched")).cast("long")).alias("replaced"))
+        F.sum((F.col("_wseq").isNotNull() & F.col("_matched")).cast("long")).alias("replaced")]
+    if observe:
+        merged_obs = Observation("merge")
+        merged = merged.observe(merged_obs, *merge_aggs)
     store.write(merged.select(*STORE_COLUMNS, *SNAPSHOT_EXTRA), target)
 
-    counts = read_obs.get
-    merge_counts = merged_obs.get
-    # the checkpoint covers every accepted row, winners or not
-    last_update = accepted_obs.get.get("last_update")
+    if observe:
+        counts, merge_counts = read_obs.get, merged_obs.get
+        # the checkpoint covers every accepted row, winners or not
+        last_update = accepted_obs.get.get("last_update")
+    else:
+        counts = feed.agg(*feed_aggs).first().asDict()
+        merge_counts = store.read(target).filter(F.col("_wseq").isNotNull()).agg(*merge_aggs).first().asDict()
+        last_update = accepted.agg(*accepted_aggs).first()["last_update"]
 
     quarantine = f"{store.root}/quarantine/v{target:08d}"
     if not path_exists(spark, quarantine):

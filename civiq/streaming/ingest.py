@@ -52,7 +52,7 @@ def run_ingest_stream(spark: SparkSession, stream: DataFrame, store: SnapshotTab
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if version not in store.versions():
-            ingest(batch.sparkSession, batch, store, version=version)
+            ingest(batch.sparkSession, batch, store, version=version, observe=False)
         if bundle is None or predictions is None or version in predictions.versions():
             return
         current = store.read(version)
