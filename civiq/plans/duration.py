@@ -104,11 +104,10 @@ def baseline_metrics(spark, data_dir: str) -> DataFrame:
 def importance_table(spark: SparkSession, bundle: PipelineModel) -> DataFrame:
     """``feature_name, importance, selected`` with selected = importance at least
     the median importance (so when most importances are 0, all are kept)."""
-    import statistics
     names = encoder_feature_names(bundle)
     imp = [float(x) for x in models.regressor_of(bundle).featureImportances.toArray()]
-    median = statistics.median(imp) if imp else 0.0
-    return spark.createDataFrame([(n, v, v >= median) for n, v in zip(names, imp)],
+    keep = models.select_by_median(imp)
+    return spark.createDataFrame(list(zip(names, imp, keep)),
                                  "feature_name string, importance double, selected boolean")
 
 
@@ -123,9 +122,7 @@ def retrain_on_selected_features(spark, data_dir: str) -> DataFrame:
     encoder = fit_encoder(train)
     full = models.fit_forest(train, encoder=encoder)
     imp = models.regressor_of(full).featureImportances.toArray()
-    import statistics
-    median = statistics.median(imp)
-    selected = [i for i, v in enumerate(imp) if v >= median]
+    selected = [i for i, keep in enumerate(models.select_by_median(imp)) if keep]
     slicer = VectorSlicer(inputCol="features", outputCol="_selected", indices=selected)
     est = models.forest_estimator(**models.FOREST_PARAMS)
     est.setFeaturesCol("_selected")

@@ -131,6 +131,17 @@ def fit_elastic_net(df: DataFrame, features, label: str, alpha: float = 0.5,
     return PipelineModel(stages=[assembler, model])
 
 
+def select_by_median(importances) -> list[bool]:
+    """Keep a feature when its importance is at least the median importance; when
+    over half the importances are 0 the median is 0 and every feature is kept."""
+    import statistics
+    values = [float(v) for v in importances]
+    if not values:
+        return []
+    median = statistics.median(values)
+    return [v >= median for v in values]
+
+
 def regressor_of(bundle: PipelineModel):
     """The fitted regressor stage of a bundle."""
     from pyspark.ml.regression import (
