@@ -96,3 +96,22 @@ def test_forest_predicts_within_label_range_and_beats_mean(spark):
     assert lo <= p_lo and p_hi <= hi
     scored = pred.select(F.col("duration").alias("true"), F.col("prediction").alias("predicted"))
     assert models.regression_metrics(scored).first()["r2"] > 0.5
+
+
+def test_boosting_search_scores_equal_row_level_cv(spark):
+    from civiq.plans.tuning import search_boosting
+    rows = _category_rows(spark, n=150, seed=13)
+    folds = rows.select("ticket_id", (F.abs(F.hash("ticket_id")) % 3).cast("int").alias("fold"))
+    table, best, _ = search_boosting(rows, folds, candidates=[(2, 2, 3), (2, 2, 6)], k=3, parallelism=2)
+    got = {r["num_rounds"]: r["mean_cv_mse"] for r in table.collect()}
+    # brute force: fit on the rows of two folds, score the rows of the third
+    joined = rows.join(folds, "ticket_id")
+    for n in (3, 6):
+        errs = []
+        for f in range(3):
+            train, held = joined.filter(F.col("fold") != f), joined.filter(F.col("fold") == f)
+            bundle = models.fit_boosting(train.drop("fold"), encoder=fit_encoder(rows), num_rounds=n,
+                                         max_depth=2, min_leaf=2)
+            p = models.predict(bundle, held).select(((F.col("duration") - F.col("prediction")) ** 2).alias("e"))
+            errs.append(p.agg(F.avg("e")).first()[0])
+        assert got[n] == pytest.approx(sum(errs) / 3, rel=1e-6)
