@@ -60,20 +60,16 @@ def parse_instant(c: Column | str) -> Column:
     """Read feed text as a UTC instant; null when null, an NA token or unreadable.
 
     Accepts ``2023-06-30 20:54:31.467882+00`` and ``2023-07-01T03:54:31+07:00``;
-    a missing offset means UTC.  The text is normalised to an explicit
-    ``+HH:MM`` offset so the result does not depend on the session time zone.
+    a missing offset means UTC.  After the shape check the text is rewritten to
+    carry an explicit ``+HH:MM`` offset, so the result does not depend on the
+    session time zone, and an impossible date (``2023-02-30``) gives null.
     """
     c = _col(c)
-    normalised = F.concat(
-        F.regexp_extract(c, INSTANT_PATTERN, 1), F.lit(" "),
-        F.regexp_extract(c, INSTANT_PATTERN, 2),
-        F.when(F.regexp_extract(c, INSTANT_PATTERN, 3) == "", F.lit("+00"))
-         .otherwise(F.regexp_extract(c, INSTANT_PATTERN, 3)),
-        F.lit(":"),
-        F.when(F.regexp_extract(c, INSTANT_PATTERN, 4) == "", F.lit("00"))
-         .otherwise(F.regexp_extract(c, INSTANT_PATTERN, 4)),
-    )
-    return F.when(c.rlike(INSTANT_PATTERN), F.try_to_timestamp(normalised))
+    # no offset -> +00:00; then +0700 -> +07:00; then +07 -> +07:00
+    text = F.regexp_replace(c, r"(\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)$", "$1+00:00")
+    text = F.regexp_replace(text, r"([+-]\d{2})(\d{2})$", "$1:$2")
+    text = F.regexp_replace(text, r"([+-]\d{2})$", "$1:00")
+    return F.when(c.rlike(INSTANT_PATTERN), F.try_to_timestamp(text))
 
 
 def instant_to_micros(c: Column | str) -> Column:
