@@ -9,6 +9,7 @@ from civiq.functions.columns import (
     day_start_utc,
     duration_days,
     duration_hours,
+    format_day,
     instant_to_micros,
     is_missing,
     is_na_token,
@@ -31,6 +32,7 @@ __all__ = [
     "day_start_utc",
     "duration_days",
     "duration_hours",
+    "format_day",
     "instant_to_micros",
     "is_missing",
     "is_na_token",

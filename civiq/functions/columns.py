@@ -149,3 +149,8 @@ def day_start_utc(day) -> Column:
     """00:00 UTC of a date given as ``date`` or ``'YYYY-MM-DD'``."""
     return F.timestamp_seconds(
         F.unix_date(F.lit(str(day)).cast("date")).cast("bigint") * F.lit(86400))
+
+
+def format_day(c: Column | str) -> Column:
+    """``YYYY-MM-DD`` text of a date or instant (run names, day bounds)."""
+    return F.date_format(_col(c), "yyyy-MM-dd")

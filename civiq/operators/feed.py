@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from civiq import sql as S
 from civiq.functions import day_start_utc, local_day, norm_key, parse_instant
 from civiq.operators.ordering import ordered_index, prior_running_max
-from civiq.schema import FEED_COLUMNS, RAW_COLUMNS
+from civiq.schema import FEED_COLUMNS
 
 #: Rows per delta request in the daily fetch.
 DELTA_ROW_CAP = 25_000
 
 
-def distinct_rows(feed: DataFrame) -> DataFrame:
-    """One row per ``seq``: exact repeats count once.  A hash aggregate on the
-    key with map-side combining, so a file landed many times costs little."""
-    return feed.dropDuplicates(["seq"])
+def distinct_rows(feed: DataFrame, columns=None) -> DataFrame:
+    """Exact repeats once.  Rows that share a ``seq`` are copies, so projecting
+    first (``columns`` must include ``seq``) and taking distinct rows is the
+    same as keeping one row per ``seq`` -- and plans as a hash aggregate with
+    map-side combining instead of a sort-based ``first()`` per column."""
+    return (feed.select(*columns) if columns else feed).distinct()
 
 
 def latest_per_ticket(feed: DataFrame, columns=FEED_COLUMNS) -> DataFrame:
@@ -70,8 +72,8 @@ def capped_batches(feed: DataFrame, day="2023-07-01", cap: int = DELTA_ROW_CAP)
     """Cut the rows changed since ``day`` (exact repeats once) into batches of at
     most ``cap`` rows in (last_activity, ticket_id, seq) order; batch ``k+1``
     resumes exactly after the last row of batch ``k``."""
-    kept = distinct_rows(changed_since(feed, day)).select(
-        "seq", "ticket_id", parse_instant("last_activity").alias("last_activity"))
+    kept = distinct_rows(changed_since(feed, day).select(
+        "seq", "ticket_id", parse_instant("last_activity").alias("last_activity")))
     numbered = ordered_index(kept, ["last_activity", "ticket_id", "seq"], name="_i")
     return numbered.select("seq", "ticket_id", "last_activity",
                            F.floor(F.col("_i") / F.lit(cap)).cast("int").alias("batch_no"))
@@ -100,9 +102,8 @@ def delta_size_per_day(feed: DataFrame, cap: int = DELTA_ROW_CAP) -> DataFrame:
     combines map-side on (day, key), so a hot ticket or a hot day does not pile
     up in one task.
     """
-    rows = distinct_rows(feed.select("seq", "fetched_at", "ticket_id")).select(
-        local_day("fetched_at").alias("fetch_day"),
-        norm_key("ticket_id").alias("_nk"))
+    rows = distinct_rows(feed.select(
+        "seq", local_day("fetched_at").alias("fetch_day"), norm_key("ticket_id").alias("_nk")))
     per_day = rows.groupBy("fetch_day").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("_nk").alias("n_tickets"))
     return per_day.withColumn("at_cap", F.col("n_rows") >= F.lit(cap))
@@ -121,8 +122,8 @@ def stale_rows(feed: DataFrame) -> DataFrame:
     """Rows that arrive after a newer version of their ticket: some earlier row
     (smaller ``seq``) of the same ticket has a strictly later ``last_activity``.
     ``newest_before`` is the latest ``last_activity`` among the earlier rows."""
-    rows = (distinct_rows(feed.select("seq", "ticket_id", "last_activity"))
-            .filter(F.col("ticket_id").isNotNull())
+    rows = (distinct_rows(feed.select("seq", "ticket_id", "last_activity")
+                          .filter(F.col("ticket_id").isNotNull()))
             .select("seq", "ticket_id", norm_key("ticket_id").alias("_nk"),
                     parse_instant("last_activity").alias("last_activity"))
             .filter(F.col("last_activity").isNotNull()))

@@ -17,7 +17,6 @@ from civiq import sql as S
 from civiq.functions import (
     coords_latitude_text,
     coords_longitude_text,
-    is_missing,
     norm_key,
     parse_instant,
 )
@@ -46,9 +45,10 @@ def width_violations(df: DataFrame) -> F.Column:
 def conform_violations(feed: DataFrame) -> DataFrame:
     """One row per broken rule: ``seq, column_name, length`` (length null for a
     null key).  Exact repeats count once."""
-    return (feed.dropDuplicates(["seq"])
-                .select("seq", F.explode(width_violations(feed)).alias("v"))
-                .select("seq", "v.column_name", "v.length"))
+    # copies share seq and values, so distinct violation rows count each once
+    return (feed.select("seq", F.explode(width_violations(feed)).alias("v"))
+                .select("seq", "v.column_name", "v.length")
+                .distinct())
 
 
 def split_accepted(feed: DataFrame):
@@ -87,8 +87,9 @@ def merge_by_seq(store: DataFrame, winners: DataFrame, columns=STORE_COLUMNS,
 
     A winner replaces every stored row of its key unless the stored row itself
     came from a feed row with a seq at least as great (a replayed load).  New
-    keys are inserted; nothing is deleted.  The result has ``columns``, ``_seq``
-    and ``_wseq`` (the winning feed seq for rows written by this merge).
+    keys are inserted; nothing is deleted.  The result has ``columns``, ``_seq``,
+    ``_wseq`` (the winning feed seq for rows written by this merge) and
+    ``_matched`` (whether a stored row had the key).
     """
     if SEQ_COL not in store.columns:
         store = store.withColumn(SEQ_COL, F.lit(None).cast("bigint"))
@@ -159,10 +160,6 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.select("ticket_id", action.alias("action"), F.col("_wseq").alias("winner_seq"))
 
 
-def is_incomplete(df: DataFrame) -> F.Column:
-    return reduce(lambda a, b: a | b, [is_missing(c) for c in RAW_COLUMNS if c in df.columns])
-
-
 # ---------------------------------------------------------------- reference SQL
 
 _ACCEPTED_SQL = (

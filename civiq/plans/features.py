@@ -117,6 +117,13 @@ def encode(encoder: PipelineModel, rows: DataFrame) -> DataFrame:
     return encoder.transform(rows)
 
 
+def attach_features(encoded: DataFrame, rows: DataFrame, key=("ticket_id", "label_pos")) -> DataFrame:
+    """Left-join encoded columns to their rows on an explicit unique key (never
+    on position).  The jobs here encode in place and do not need it; it serves
+    encodings computed elsewhere."""
+    return rows.join(encoded, list(key), "left")
+
+
 def one_hot(rows: DataFrame, encoder: PipelineModel | None = None) -> DataFrame:
     """``ticket_id, label_pos, feature_indices, duration`` for every training row,
     with the vocabulary fitted on all rows unless an encoder is given."""

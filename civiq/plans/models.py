@@ -85,13 +85,18 @@ def combination_stats(rows: DataFrame, columns=CATEGORICAL_COLUMNS, extra_keys=(
 
 def boosting_estimator(num_rounds: int = 100, max_depth: int = 3, min_leaf: int = 1,
                        total_weight: float = 1.0, learning_rate: float = 0.1) -> GBTRegressor:
-    """Squared-loss boosting over weighted combination rows (label ``_resid``)."""
+    """Squared-loss boosting over weighted combination rows (label ``_resid``).
+
+    The input is one row per feature combination, so it is small and cached;
+    rebuilding the per-round errors from it after a lost executor is cheap, and
+    the periodic error checkpoints are switched off."""
     min_fraction = max(0.0, (min_leaf - 0.5) / total_weight) if min_leaf > 1 else 0.0
     return GBTRegressor(
         featuresCol="features", labelCol="_resid", weightCol="_w", predictionCol="_centred",
         maxIter=num_rounds, maxDepth=max_depth, minInstancesPerNode=1,
         minWeightFractionPerNode=min(min_fraction, 0.499999), stepSize=learning_rate / 2.0,
-        lossType="squared", subsamplingRate=1.0, maxBins=32, seed=FOREST_SEED)
+        lossType="squared", subsamplingRate=1.0, maxBins=32, seed=FOREST_SEED,
+        checkpointInterval=-1)
 
 
 def add_mean_stage(mean: float) -> SQLTransformer:

@@ -13,9 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings every civiq job relies on: instants are compared in UTC and AQE
+#: Settings every civiq job relies on: instants are compared in UTC, AQE
 #: re-plans shuffles at run time (coalescing small partitions, splitting skewed
-#: join partitions).
+#: join partitions), and checkpoint files are removed once no longer referenced.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
