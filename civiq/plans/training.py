@@ -209,3 +209,35 @@ def approx_duration_quantiles(spark, data_dir: str) -> DataFrame:
     """Approximate duration percentiles for inputs too large to sort."""
     from civiq.operators.profiling import approx_quantiles
     return approx_quantiles(training_table_hours(spark, data_dir), "duration")
+
+
+# ------------------------------------------------------- per-district summary
+
+def district_resolution_summary(rows: DataFrame) -> DataFrame:
+    """Per district of the training rows: resolved tickets, label rows, mean and
+    exact median hours to resolution.  The median comes from the grouped exact
+    quantile, so a district holding a large share of the rows is still spread
+    over many tasks."""
+    from civiq.operators.ordering import exact_quantiles
+    per_ticket = rows.select("district", "ticket_id", "duration").distinct()
+    counts = rows.groupBy("district").agg(
+        F.countDistinct("ticket_id").alias("tickets"), F.count(F.lit(1)).alias("label_rows"))
+    stats = per_ticket.groupBy("district").agg(F.avg("duration").alias("mean_hours"))
+    median = exact_quantiles(per_ticket.filter(F.col("district").isNotNull()), "duration", [0.5],
+                             group="district").select("district", F.col("value").alias("median_hours"))
+    return (counts.join(stats, "district").join(median, "district", "left")
+                  .select("district", "tickets", "label_rows", "mean_hours", "median_hours"))
+
+
+DISTRICT_RESOLUTION_SUMMARY_SQL = f"""
+WITH tt AS ({TRAINING_TABLE_HOURS_SQL}),
+pt AS (SELECT DISTINCT district, ticket_id, duration FROM tt)
+SELECT c.district, c.tickets, c.label_rows, s.mean_hours, s.median_hours
+FROM (SELECT district, count(DISTINCT ticket_id) AS tickets, count(*) AS label_rows FROM tt GROUP BY district) c
+JOIN (SELECT district, avg(duration) AS mean_hours, quantile_cont(duration, 0.5) AS median_hours
+      FROM pt GROUP BY district) s USING (district)
+"""
+
+
+def district_resolution_summary_job(spark, data_dir: str) -> DataFrame:
+    return district_resolution_summary(training_table_hours(spark, data_dir))

@@ -77,6 +77,7 @@ PROFILE_CASES = [
     (training.cleaning_stage_counts_job, training.CLEANING_STAGE_COUNTS_SQL),
     (training.label_frequency_job, training.LABEL_FREQUENCY_SQL),
     (training.describe_durations_job, training.DESCRIBE_DURATIONS_SQL),
+    (training.district_resolution_summary_job, training.DISTRICT_RESOLUTION_SUMMARY_SQL),
 ]
 
 
