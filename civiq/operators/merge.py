@@ -22,6 +22,7 @@ from civiq.functions import (
 )
 from civiq.operators.cleaning import complete_condition
 from civiq.schema import RAW_COLUMNS, STORE_COLUMNS, width_of
+from civiq.session import shared_dir
 
 #: Internal column kept in written snapshots: the ``seq`` of the feed row a
 #: stored row came from (null for rows loaded from elsewhere).  It makes a
@@ -91,6 +92,7 @@ def merge_by_seq(store: DataFrame, winners: DataFrame, columns=STORE_COLUMNS,
     ``_wseq`` (the winning feed seq for rows written by this merge) and
     ``_matched`` (whether a stored row had the key).
     """
+    shared_dir(store.sparkSession)
     if SEQ_COL not in store.columns:
         store = store.withColumn(SEQ_COL, F.lit(None).cast("bigint"))
     stored = store.withColumn("_nk", norm_key("ticket_id"))
@@ -98,6 +100,10 @@ def merge_by_seq(store: DataFrame, winners: DataFrame, columns=STORE_COLUMNS,
     held = stored.groupBy("_nk").agg(F.max(SEQ_COL).alias("_held"), F.count(F.lit(1)).alias("_nstored"))
     effective = (winners.join(held, "_nk", "left")
                  .filter(F.col("_held").isNull() | (F.col("_wseq") > F.col("_held"))))
+    # the winning rows feed both the kept-row anti join and the written rows:
+    # materialise them once (one row per changed ticket) instead of scanning and
+    # reducing the feed twice
+    effective = effective.checkpoint(eager=True)
     kept = stored.join(effective.select("_nk"), "_nk", "left_anti").select(
         *columns, SEQ_COL, F.lit(None).cast("bigint").alias("_wseq"),
         F.lit(True).alias("_matched"))
