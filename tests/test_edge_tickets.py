@@ -105,3 +105,17 @@ def test_loads_in_pieces_equal_one_load(spark):
     ingest.ingest(spark, feed.filter("seq <= 4"), pieces)
     a, b = ingest.read_store(whole), ingest.read_store(pieces)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_newest_wins_ignores_a_late_stale_row(spark):
+    feed = edge_feed(spark)
+    # a made-up late arrival: seq 9 carries an older last_activity for ticket A
+    late = feed.filter("seq = 1").withColumn("seq", F.lit(9).cast("long")).withColumn(
+        "last_activity", F.lit("2023-01-01 06:00:00+00")).withColumn("type", F.lit("{stale}"))
+    by_arrival = SnapshotTable(spark, scratch_path(spark, "edge-arrival"))
+    ingest.ingest(spark, feed.unionByName(late), by_arrival)
+    newest = SnapshotTable(spark, scratch_path(spark, "edge-newest"))
+    ingest.ingest(spark, feed.unionByName(late), newest, newest_wins=True)
+    arrival_type = ingest.read_store(by_arrival).filter("ticket_id = 'A'").first()["type"]
+    newest_type = ingest.read_store(newest).filter("ticket_id = 'A'").first()["type"]
+    assert arrival_type == "{stale}" and newest_type == "{road,flood}"
