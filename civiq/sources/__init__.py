@@ -1,0 +1,2 @@
+"""Readers and writers: Parquet tables by name, CSV and JSON with explicit
+schemas, JDBC, and versioned Parquet snapshots."""
