@@ -252,3 +252,27 @@ ADVANCE_CHECKPOINT_SQL = f"""
 SELECT max(la) AS last_update FROM (SELECT {S.instant('last_activity')} AS la FROM ({_ACCEPTED_SQL}))
 HAVING max(la) IS NOT NULL
 """
+
+FEED_TO_STORE_CHANGES_SQL = f"""
+WITH acc AS ({_ACCEPTED_SQL}),
+w AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, {S.norm_key('ticket_id')} AS nk,
+               row_number() OVER (PARTITION BY {S.norm_key('ticket_id')} ORDER BY seq DESC) AS rn
+        FROM acc) WHERE rn = 1),
+after AS (
+  SELECT {", ".join(f's."{c}"' for c in STORE_COLUMNS)}, CAST(NULL AS BIGINT) AS wseq FROM ticket_store s
+  WHERE {S.norm_key('s.ticket_id')} NOT IN (SELECT nk FROM w)
+  UNION ALL
+  SELECT {_RAW_W},
+    CASE WHEN strpos(w.coords, ',') > 0 THEN substr(w.coords, strpos(w.coords, ',') + 1) ELSE '' END,
+    CASE WHEN strpos(w.coords, ',') > 0 THEN substr(w.coords, 1, strpos(w.coords, ',') - 1) ELSE w.coords END,
+    w.seq
+  FROM w),
+before AS (SELECT {S.norm_key('ticket_id')} AS nk, * FROM ticket_store)
+SELECT a.ticket_id,
+  CASE WHEN b.nk IS NULL THEN 'inserted'
+       WHEN {" OR ".join(f'a."{c}" IS DISTINCT FROM b."{c}"' for c in STORE_COLUMNS)} THEN 'replaced'
+       ELSE 'unchanged' END AS action,
+  a.wseq AS winner_seq
+FROM after a LEFT JOIN before b ON {S.norm_key('a.ticket_id')} = b.nk
+"""

@@ -60,6 +60,7 @@ INGEST_CASES = [
     (ingest.ingest_newest_wins, merge.INGEST_NEWEST_WINS_SQL),
     (ingest.conform_feed_rows, merge.CONFORM_FEED_ROWS_SQL),
     (ingest.advance_checkpoint_job, merge.ADVANCE_CHECKPOINT_SQL),
+    (ingest.feed_to_store_changes, merge.FEED_TO_STORE_CHANGES_SQL),
 ]
 
 
