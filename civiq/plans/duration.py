@@ -244,3 +244,51 @@ def standardize_and_encode(spark, data_dir: str) -> DataFrame:
                                    signature_of(rows, [*CATEGORICAL_COLUMNS, "count_reopen"]))
     return prep.transform(rows).select(
         *KEYS, "split", feature_indices(encoder).alias("feature_indices"), "reopen_scaled", "duration")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _baseline_sql() -> str:
+    from civiq.plans.splits import _split_sql, _tt
+    return f"""
+WITH sp AS ({_split_sql(_tt(), 2023, (3, 10))}),
+m AS (SELECT avg(duration) AS mu, count(*) AS n_train FROM sp WHERE split = 'train'),
+t AS (SELECT duration AS y, (SELECT mu FROM m) AS p FROM sp WHERE split = 'test'),
+agg AS (SELECT avg((y - p) * (y - p)) AS mse, avg(abs(y - p)) AS mae, sum((y - p) * (y - p)) AS sse,
+               var_pop(y) * count(y) AS sst, count(*) AS n_test FROM t)
+SELECT mse, sqrt(mse) AS rmse, mae,
+       CASE WHEN sst = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END ELSE 1 - sse / sst END AS r2,
+       (SELECT n_train FROM m) AS n_train, n_test
+FROM agg
+"""
+
+
+def _standardize_sql() -> str:
+    from civiq.plans.splits import _split_sql
+    from civiq.plans.training import TRAINING_TABLE_DAYS_SQL
+    return f"""
+WITH sp AS ({_split_sql(TRAINING_TABLE_DAYS_SQL, 2023, (3, 10))}),
+tr AS (SELECT * FROM sp WHERE split = 'train'),
+pairs AS (
+  SELECT DISTINCT 0 AS col_no, type AS value FROM tr
+  UNION SELECT DISTINCT 1, district FROM tr
+  UNION SELECT DISTINCT 2, province FROM tr),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY col_no ORDER BY value) - 1 AS position FROM pairs),
+sizes AS (SELECT col_no, count(*) AS size FROM numbered GROUP BY col_no),
+offsets AS (SELECT col_no, coalesce(sum(size) OVER (ORDER BY col_no ROWS BETWEEN UNBOUNDED PRECEDING
+                                                     AND 1 PRECEDING), 0) AS off FROM sizes),
+v AS (SELECT col_no, value, CAST(position + off AS INTEGER) AS fi FROM numbered JOIN offsets USING (col_no)),
+sc AS (SELECT avg(count_reopen) AS mu, CASE WHEN stddev_pop(count_reopen) = 0 OR stddev_pop(count_reopen) IS NULL
+                                          THEN 1.0 ELSE stddev_pop(count_reopen) END AS sd FROM tr)
+SELECT sp.ticket_id, sp.label_pos, sp.split,
+       list_sort(list_filter([vt.fi, vd.fi, vp.fi], lambda x: x IS NOT NULL)) AS feature_indices,
+       (sp.count_reopen - (SELECT mu FROM sc)) / (SELECT sd FROM sc) AS reopen_scaled, sp.duration
+FROM sp
+LEFT JOIN v vt ON vt.col_no = 0 AND vt.value = sp.type
+LEFT JOIN v vd ON vd.col_no = 1 AND vd.value = sp.district
+LEFT JOIN v vp ON vp.col_no = 2 AND vp.value = sp.province
+"""
+
+
+BASELINE_METRICS_SQL = _baseline_sql()
+STANDARDIZE_AND_ENCODE_SQL = _standardize_sql()

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from civiq.operators import cleaning, feed, merge, profiling, runs
-from civiq.plans import features, ingest, training
+from civiq.plans import duration, features, ingest, training
 from tests.oracle import assert_matches
 
 CASES = [
@@ -104,3 +104,16 @@ MODEL_INPUT_CASES = [
 def test_model_inputs_match_reference_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_matches(job(spark, data_dir), data_dir, sql)
+
+
+MODEL_SQL_CASES = [
+    (duration.baseline_metrics, duration.BASELINE_METRICS_SQL),
+    (duration.standardize_and_encode, duration.STANDARDIZE_AND_ENCODE_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MODEL_SQL_CASES, ids=[c[0].__name__ for c in MODEL_SQL_CASES])
+def test_model_jobs_match_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    assert_matches(job(spark, data_dir), data_dir, sql)
