@@ -135,11 +135,20 @@ def ingest(spark: SparkSession, feed: DataFrame, store: SnapshotTable, run_day=N
 
     quarantine = f"{store.root}/quarantine/v{target:08d}"
     if not path_exists(spark, quarantine):
-        rejected.write.mode("errorifexists").parquet(quarantine)
+        if observe:
+            rejected_obs = Observation("rejected")
+            rejected.observe(rejected_obs, F.count(F.lit(1)).alias("n")).write.mode(
+                "errorifexists").parquet(quarantine)
+            n_rejected = int(rejected_obs.get.get("n") or 0)
+        else:
+            rejected.write.mode("errorifexists").parquet(quarantine)
+            n_rejected = spark.read.parquet(quarantine).count()
+    else:
+        n_rejected = spark.read.parquet(quarantine).count()
     result = IngestResult(
         version=target, rows_read=int(counts.get("rows_read") or 0),
         dropped=int(counts.get("dropped") or 0),
-        rejected=spark.read.parquet(quarantine).count(),
+        rejected=n_rejected,
         inserted=int(merge_counts.get("inserted") or 0),
         replaced=int(merge_counts.get("replaced") or 0),
         last_update=last_update)
