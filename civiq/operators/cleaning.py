@@ -174,3 +174,27 @@ def ticket_labels_job(spark, data_dir: str) -> DataFrame:
 
 def first_stored_rows(spark, data_dir: str, n: int = 10) -> DataFrame:
     return first_rows(_tables(spark, data_dir)("ticket_store"), n)
+
+
+# ------------------------------------------------------------- open backlog
+
+def backlog_by_district(store: DataFrame) -> DataFrame:
+    """Per district, stored tickets not yet resolved (any state other than the
+    resolved status, a null state included) and the creation instant of the
+    oldest of them (null when none is readable).  One aggregate, combined
+    map-side, so the busiest district costs no more than any other."""
+    open_rows = store.filter(~F.coalesce(F.col("state") == F.lit(RESOLVED_STATE), F.lit(False)))
+    return open_rows.groupBy("district").agg(
+        F.count(F.lit(1)).alias("open_tickets"),
+        F.min(parse_instant("timestamp")).alias("oldest_open"))
+
+
+BACKLOG_BY_DISTRICT_SQL = f"""
+SELECT district, count(*) AS open_tickets, min({S.instant('"timestamp"')}) AS oldest_open
+FROM ticket_store WHERE NOT coalesce(state = '{RESOLVED_STATE}', false)
+GROUP BY district
+"""
+
+
+def backlog_by_district_job(spark, data_dir: str) -> DataFrame:
+    return backlog_by_district(_tables(spark, data_dir)("ticket_store"))
