@@ -119,3 +119,21 @@ def test_newest_wins_ignores_a_late_stale_row(spark):
     arrival_type = ingest.read_store(by_arrival).filter("ticket_id = 'A'").first()["type"]
     newest_type = ingest.read_store(newest).filter("ticket_id = 'A'").first()["type"]
     assert arrival_type == "{stale}" and newest_type == "{road,flood}"
+
+
+def test_stream_restart_applies_nothing_twice(spark):
+    from civiq.schema import FEED_SCHEMA as schema
+    from civiq.streaming.ingest import feed_stream, run_ingest_stream
+    landing = scratch_path(spark, "edge-landing")
+    edge_feed(spark).repartition(3).write.parquet(landing)
+    root = scratch_path(spark, "edge-stream")
+    store = SnapshotTable(spark, root)
+    run_ingest_stream(spark, feed_stream(spark, landing, schema, max_files_per_trigger=1), store, f"{root}/_cp")
+    versions = store.versions()
+    # a restart over the same checkpoint finds nothing new and writes nothing
+    run_ingest_stream(spark, feed_stream(spark, landing, schema, max_files_per_trigger=1), store, f"{root}/_cp")
+    assert store.versions() == versions
+    batch = SnapshotTable(spark, scratch_path(spark, "edge-batch"))
+    ingest.ingest(spark, edge_feed(spark), batch)
+    a, b = ingest.read_store(store), ingest.read_store(batch)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
