@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ LARGE = 2 / 5
 #: Groups that the large lengths are rounded up to.
 GROUPS = 60
 #: Words whose ids a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 #: The printable sign for each byte in a byte-level vocabulary: visible Latin-1 signs stand for
 #: themselves, the others for the signs from 256 on.
@@ -57,23 +58,29 @@ class WordIds(dict):
     def encode(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def run(self, run: str) -> bytes:
+        ids = self.runs.get(run)
+        if ids is None:
+            signs = run.encode().decode("latin-1").translate(_SIGNS)
+            ids = self.runs[run] = array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes()
+        return ids
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
         if len(self.runs) >= REMEMBERED:
             self.runs.clear()
-        # contractions, special tokens and letters beyond Latin are left to the tokenizer as a whole
-        if "'" in word or "<|" in word or (not word.isascii() and (
-                max(word) > "ɏ" or "İ" in word or not unicodedata.is_normalized("NFC", word))):
+        low = word.lower()
+        if "'" in word or "<|" in word or not (low.isascii() or (
+                max(word) < "\u0250" and "İ" not in word and unicodedata.is_normalized("NFC", word))):
+            # contractions, special tokens and letters beyond Latin are left to the tokenizer as a whole
             ids = self.encode(word)
+        elif low.isalpha():
+            ids = self.run(low)
+        elif low[:-1].isalpha():
+            ids = self.run(low[:-1]) + self.run(low[-1])
         else:
-            parts = []
-            for run in _RUNS.findall(word.lower()):
-                if run not in self.runs:
-                    signs = run.encode().decode("latin-1").translate(_SIGNS)
-                    self.runs[run] = np.array([t.id for t in self.tokenizer.model.tokenize(signs)], "<u4").tobytes()
-                parts.append(self.runs[run])
-            ids = b"".join(parts)
+            ids = b"".join(map(self.run, _RUNS.findall(low)))
         self[word] = ids
         return ids
 
