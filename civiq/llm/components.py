@@ -58,17 +58,21 @@ def _forests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"u": u, "v": v})
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, forests: bool = True) -> DataFrame:
     """``(id, component)`` for every node of ``links``.
 
     ``links`` has two integer columns; their order and repeated or reversed rows do not
     matter.  ``component`` is the smallest id a node reaches.  Rows with a null are no links;
     a row that links a node with itself only lists that node's component if others link it.
+    Without ``forests`` the links are not reduced in Python first, and only joins are used.
     """
     shared_dir(links.sparkSession)
     a, b = links.columns[:2]
     edges = (links.select(F.col(a).cast("bigint").alias("u"), F.col(b).cast("bigint").alias("v"))
-             .filter("u <> v").mapInPandas(_forests, "u bigint, v bigint").distinct().checkpoint())
+             .filter("u <> v"))
+    if forests:
+        edges = edges.mapInPandas(_forests, "u bigint, v bigint")
+    edges = edges.distinct().checkpoint()
     seen = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
