@@ -19,17 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiq.llm.labels import held_out, training_sample
-from civiq.llm.words import chunks
+from civiq.llm.words import chunks, mix, shingle_sets
 from civiq.session import shared_dir
 from civiq.sources.tables import read_table
 
 #: Letters that a sign may stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
                "!": "i", "|": "il", "+": "t", "(": "c"}
-_SWAPPED = re.compile(r"(?<!\w)(?=\S*[a-z])[a-z0-9@$|+(!]*(?:[a-z][0-9@$!|+(]|[0-9@$|+(][a-z])[a-z0-9@$|+(!]*")
-_DRAWN_OUT = re.compile(r"[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
-_SPACED = re.compile(r"(?<!\w)[^\W_](?:[ ._*-][^\W_]){3,}(?!\w)")
+_SWAPPED = re.compile(r"[a-z][0-9@$!|+(]+[a-z]|[a-z][0-9@$|+(]|[0-9@$|+(][a-z]")
+_DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
+_SPACED = re.compile(r"(?<![a-z])[a-z](?:[ ._*-][a-z]){3,}(?![a-z])")
 _WORD = re.compile(r"[^\W\d_]+")
+_REMEMBERED = 300_000
 #: Character classes: a to z, any other letter, and whatever ends a word.
 _CLASS = np.zeros(256, np.int64)
 _CLASS[97:123] = _CLASS[65:91] = np.arange(1, 27)
@@ -53,7 +54,6 @@ class Restorer:
     def __init__(self, trigrams: np.ndarray):
         counts = trigrams.reshape(_SIZE, _SIZE, _SIZE) + 0.1
         self.cost = -np.log(counts / counts.sum(axis=2, keepdims=True))
-        self.known: dict[str, str] = {}
 
     @staticmethod
     def _code(letter: str) -> int:
@@ -61,8 +61,6 @@ class Restorer:
 
     def read(self, signs: str) -> str:
         """Viterbi search; a state is the last two letters read."""
-        if signs in self.known:
-            return self.known[signs]
         paths = {("", ""): (0.0, "")}
         for i, sign in enumerate(signs):
             letters = LOOK_ALIKES.get(sign, sign if sign.isalpha() else "")
@@ -79,36 +77,61 @@ class Restorer:
             paths = following
         ends = [(cost + self.cost[self._code(a) if a else 0, self._code(b) if b else 0, 0], text)
                 for (a, b), (cost, text) in paths.items()]
-        if len(self.known) > 100_000:
-            self.known.clear()
-        self.known[signs] = best = min(ends)[1]
-        return best
-
-    def words(self, text: str | None) -> set[str]:
-        """The distinct words of a text in lower case, with disguised ones in plain letters too."""
+        return min(ends)[1]
+
+    def plain(self, token: str) -> set[str]:
+        """The words of a token in lower case; of a disguised one, also the restored word."""
+        words = set(_WORD.findall(token))
+        if _SWAPPED.search(token) or _DRAWN_OUT.search(token):
+            signs = token.strip(".,:;?!*#%&\"'-")
+            words |= {self.read(signs), self.read(re.sub(r"(.)\1+", r"\1", signs))}
+        return words
+
+
+class Reader(dict):
+    """Features by token: its words and their beginnings of four and five letters.  Given
+    ``telling``, others are left out."""
+
+    def __init__(self, restorer: Restorer, telling=None):
+        super().__init__()
+        self.restorer, self.telling = restorer, telling
+
+    def __missing__(self, token: str) -> tuple[str, ...]:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        words = self.restorer.plain(token)
+        found = words | {w[:n] + "*" for w in words for n in (4, 5) if len(w) >= n}
+        self[token] = out = tuple(found if self.telling is None else found & self.telling)
+        return out
+
+    def read(self, text: str | None) -> set[str]:
         text = (text or "").lower()
-        found = set(_WORD.findall(text))
-        for pattern in (_SWAPPED, _DRAWN_OUT):
-            for m in pattern.finditer(text):
-                plain = m[0].rstrip("!")
-                found.add(self.read(plain))
-                found.add(self.read(re.sub(r"(.)\1+", r"\1", plain)))
-        found.update(self.read(re.sub(r"[ ._*-]", "", m[0])) for m in _SPACED.finditer(text))
-        return found
+        tokens = set(text.split())
+        tokens.update(re.sub(r"[ ._*-]", "", m[0]) for m in _SPACED.finditer(text))
+        return set().union(*map(self.__getitem__, tokens))
+
 
+def _sketches(ids: set[int]):
+    """Smallest shingle hashes under eight orders, by which copies of a text are known."""
+    orders = mix(np.arange(1, 9, dtype=np.uint64))
 
-def features(words: set[str]) -> set[str]:
-    """Words and their beginnings of four and five letters."""
-    return words | {w[:n] + "*" for w in words for n in (4, 5) if len(w) >= n}
+    def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[batch["id"].isin(ids)]
+            for start, data in chunks(batch["text"]):
+                least = [[int(mix(s ^ o).min().view(np.int64)) for o in orders] if len(s) else [] for s in shingle_sets(data)]
+                yield pd.DataFrame({"id": batch["id"].iloc[start: start + len(data)], "least": least})
+    return sketches
 
 
 def _used(restorer: Restorer, labels: dict[int, int]):
     def used(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reader = Reader(restorer)
         for batch in batches:
             seen = Counter(), Counter()
             for doc, text in zip(batch["id"], batch["text"]):
                 if doc in labels:
-                    seen[labels[doc]].update(features(restorer.words(text)) | {""})
+                    seen[labels[doc]].update(reader.read(text) | {""})
             yield pd.DataFrame([(f, label, n) for label in (0, 1) for f, n in seen[label].items()],
                                columns=["feature", "label", "n"])
     return used
@@ -116,8 +139,9 @@ def _used(restorer: Restorer, labels: dict[int, int]):
 
 def _scored(restorer: Restorer, weights: dict[str, float], start: float):
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reader = Reader(restorer, weights.keys())
         for batch in batches:
-            total = [start + sum(weights[f] for f in features(restorer.words(t)) & weights.keys()) for t in batch["text"]]
+            total = [start + sum(weights[f] for f in reader.read(t)) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "score": 1 / (1 + np.exp(-np.clip(np.array(total, float), -30, 30)))})
     return scored
 
@@ -139,6 +163,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     restorer = Restorer(counts)
 
     sample = {r["id"]: r["label"] for r in training_sample(labels, id_col, label_col, folds, fold).collect()}
+    # copies of one toxic text would make all its words look toxic, so each text counts once
+    seen: set[int] = set()
+    for doc, least in sorted(texts.mapInPandas(_sketches({d for d, toxic in sample.items() if toxic}),
+                                               "id bigint, least array<bigint>").collect()):
+        if not seen.isdisjoint(least):
+            sample.pop(doc, None)
+        seen.update(least)
     used = (texts.mapInPandas(_used(restorer, sample), "feature string, label int, n bigint").groupBy("feature")
             .agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"), F.sum("n").alias("n")).checkpoint())
     whole = used.filter("feature = ''").first()
@@ -147,7 +178,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     # Chernoff's bound on the chance of such a count, for as many words as there are
     rate = F.col("toxic") / F.col("n")
     surprise = F.col("n") * (rate * F.log(rate / share) + F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - share))).otherwise(0))
-    telling = used.filter((F.col("feature") != "") & (rate > 0.5) & (surprise > math.log(max(1, used.count())) + 1)).orderBy(
+    # a beginning shared with other words must be all but certain
+    telling = used.filter((F.col("feature") != "") & (rate > F.when(F.col("feature").endswith("*"), 0.95).otherwise(0.5)) & (surprise > math.log(max(1, used.count())) + 1)).orderBy(
         F.desc(surprise), "feature").limit(50_000).collect()
     weights = {r["feature"]: math.log((r["toxic"] + 0.5) / (toxic + 1)) - math.log((r["n"] - r["toxic"] + 0.5) / (clean + 1))
                for r in telling}
