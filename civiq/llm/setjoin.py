@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiq.llm.components import connected_components
+from civiq.llm.joins import counted
 from civiq.llm.words import chunks, mix, shingle_sets
 from civiq.session import shared_dir
 from civiq.sources.tables import read_table
@@ -169,11 +170,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     before = Window.partitionBy("key").orderBy("n", "id")
     near = (rare.select("id", F.lag("id").over(before).alias("other"), "n", F.lag("n").over(before).alias("m"))
             .filter(F.col("m") * 100 >= F.col("n") * percent).select("id", "other"))
-    groups = connected_components(near).withColumnRenamed("component", "grp").checkpoint()
+    groups = connected_components(near).withColumnRenamed("component", "grp")
 
     blocks = groups.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = groups.join(blocks, "grp").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    sets = docs.join(placed, "id").dropDuplicates(["id"]).mapInPandas(
+    placed = groups.join(blocks, "grp").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).checkpoint()
+    sets = docs.join(counted(placed), "id").dropDuplicates(["id"]).mapInPandas(
         _sets, "id bigint, grp bigint, blocks int, block int, shingles binary")
     pairs = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")))
