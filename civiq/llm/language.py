@@ -138,10 +138,12 @@ class Network:
         new = np.tanh(entered[:, 2 * h:] + (reset * state) @ self.carry[:, 2 * h:])
         return state + update * (new - state), update, reset, new
 
-    def log_classes(self, state: np.ndarray) -> np.ndarray:
+    def classes(self, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log-odds of the next class, their exponentials and the sums of these."""
         out = state @ self.leave + self.bias
         out -= out.max(axis=1, keepdims=True)
-        return out - np.log(np.exp(out).sum(axis=1, keepdims=True))
+        odds = np.exp(out)
+        return out, odds, odds.sum(axis=1)
 
     def learn(self, tokens: np.ndarray, state: np.ndarray) -> np.ndarray:
         """One window of backpropagation; ``tokens`` are the lanes' inputs and, last, a target more."""
@@ -156,7 +158,8 @@ class Network:
         entered = np.zeros((length, len(tokens), 3 * h), np.float32)
         for t in reversed(range(length)):
             before, update, reset, new, after = passed[t]
-            error = np.exp(self.log_classes(after))
+            _, error, total = self.classes(after)
+            error /= total[:, None]
             error[lanes, tokens[:, t + 1]] -= 1
             error /= len(tokens) * length
             self.d_leave += after.T @ error
@@ -169,8 +172,10 @@ class Network:
             self.d_carry[:, 2 * h:] += (reset * before).T @ to_new
             entered[t, :, : 2 * h], entered[t, :, 2 * h:] = gates, to_new
             back = back * (1 - update) + to_reset * reset + gates @ self.carry[:, : 2 * h].T
-        chosen = np.eye(CLASSES, dtype=np.float32)[tokens[:, :-1].T.ravel()]
-        self.d_enter += chosen.T @ entered.reshape(-1, 3 * h)
+        used = tokens[:, :-1].T.ravel()
+        order = np.argsort(used, kind="stable")
+        which, first = np.unique(used[order], return_index=True)
+        self.d_enter[which] = np.add.reduceat(entered.reshape(-1, 3 * h)[order], first, axis=0)
         self.steps += 1  # Adam
         self.mean += 0.1 * (self.slope - self.mean)
         self.square += 0.01 * (self.slope ** 2 - self.square)
@@ -200,7 +205,8 @@ class Network:
             n = np.searchsorted(-sizes, -t)  # texts longer than t
             state = self.step(state[:n], token[:n])[0]
             token = flat[start[:n] + t]
-            total[:n] += self.log_classes(state)[np.arange(n), token]
+            out, _, odds = self.classes(state)
+            total[:n] += out[np.arange(n), token] - np.log(odds)
         out = np.empty(len(texts))
         out[order] = total
         return out
