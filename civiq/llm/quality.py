@@ -55,7 +55,6 @@ class AdditiveModel:
     """Lookup tables by measure and by pair of measures, whose entries add up to the log-odds."""
 
     def __init__(self, rows: np.ndarray, labels: np.ndarray):
-        rows = rows.reshape(len(labels), -1)
         share = (labels.sum() + 1) / (len(labels) + 2)
         self.start = float(np.log(share / (1 - share)))
         self.edges = [np.unique(np.quantile(c, np.linspace(0, 1, BINS + 1)[1:-1])) if len(c) else np.empty(0) for c in rows.T]

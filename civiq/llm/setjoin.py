@@ -130,7 +130,7 @@ def linked_sets(sets: list[np.ndarray], second: np.ndarray | None, percent: int)
 
 
 def _compare(percent: int):
-    def compare(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
         order = np.argsort([len(s) for s in sets], kind="stable")
         second = None if key[1] == key[2] else (rows["block"].to_numpy() == key[2])[order]

@@ -47,7 +47,7 @@ def _describe(pivots: dict[int, np.ndarray], nearest: int):
 
 def _compare(threshold: float, shared: int):
     """Links within one pair of blocks of one pivot's list."""
-    def compare(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         pivot, first, second = key[-3:]
         left = np.flatnonzero(rows["block"].to_numpy() == first)
         right = left if first == second else np.flatnonzero(rows["block"].to_numpy() == second)
