@@ -86,11 +86,12 @@ def next_batch(feed: DataFrame, after=None, cap: int = DELTA_ROW_CAP) -> DataFra
     rows = feed.withColumn("_la", parse_instant("last_activity")).filter(F.col("_la").isNotNull())
     if after is not None:
         la, tid, seq = after
-        la_c, tid_c, seq_c = F.lit(la).cast("timestamp"), F.lit(tid), F.lit(seq)
-        rows = rows.filter(
-            (F.col("_la") > la_c)
-            | ((F.col("_la") == la_c) & (F.col("ticket_id") > tid_c))
-            | ((F.col("_la") == la_c) & (F.col("ticket_id") == tid_c) & (F.col("seq") > seq_c)))
+        la_c = F.lit(la).cast("timestamp")
+        # missing keys come first in the order
+        later_key = F.col("ticket_id").isNotNull() if tid is None else F.coalesce(F.col("ticket_id") > tid, F.lit(False))
+        same_key = F.col("ticket_id").eqNullSafe(F.lit(tid))
+        rows = rows.filter((F.col("_la") > la_c)
+                           | ((F.col("_la") == la_c) & (later_key | (same_key & (F.col("seq") > seq)))))
     return rows.orderBy("_la", "ticket_id", "seq").limit(cap).drop("_la")
 
 

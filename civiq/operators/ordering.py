@@ -110,7 +110,7 @@ def prior_running_max(df: DataFrame, key: str, order: str, value: str, out: str,
     from pyspark.ml.feature import Bucketizer
 
     bounds = sorted(set(df.approxQuantile(order, [i / buckets for i in range(1, buckets)], 0.001)))
-    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
+    splits = [float("-inf"), *[float(b) for b in bounds or [0]], float("inf")]  # an empty table has no bounds
     bucketed = Bucketizer(splits=splits, inputCol="_pm_order_d", outputCol="_pm_b").transform(
         df.withColumn("_pm_order_d", F.col(order).cast("double"))).drop("_pm_order_d")
     per_bucket = bucketed.groupBy(key, "_pm_b").agg(F.max(value).alias("_pm_bmax"))

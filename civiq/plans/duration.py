@@ -148,9 +148,10 @@ def save_and_reload_model(spark, data_dir: str) -> DataFrame:
     train, test = split_rows(spark, data_dir)
     bundle = models.fit_forest(train)
     reg = registry(spark, data_dir)
-    reg.save(FOREST_NAME, bundle, signature_of(train, CATEGORICAL_COLUMNS))
+    name = f"{FOREST_NAME}_untuned"  # scoring takes the newest tuned model
+    reg.save(name, bundle, signature_of(train, CATEGORICAL_COLUMNS))
     fresh = spark.newSession()
-    loaded, sig, version = ModelRegistry(fresh, reg.root).load(FOREST_NAME)
+    loaded, sig, version = ModelRegistry(fresh, reg.root).load(name)
     scored = models.predict(loaded, check_signature(test, sig))
     return scored.select(*KEYS, F.lit(version).alias("version"), F.col("prediction").alias("predicted"))
 

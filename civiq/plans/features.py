@@ -26,10 +26,6 @@ from pyspark.sql import functions as F
 
 from civiq.schema import CATEGORICAL_COLUMNS
 
-#: Vocabulary sizes beyond this are refused: a one-hot block that wide is not a
-#: sensible feature, and the labels are held by the fitted model.
-MAX_VOCABULARY = 200_000
-
 
 def vocabulary(rows: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFrame:
     """``column_name, value, feature_name, position, feature_index``.
@@ -54,20 +50,6 @@ def vocabulary(rows: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFrame:
         "position", (F.col("position") + F.col("_offset")).cast("int").alias("feature_index"))
 
 
-def vocabulary_labels(rows: DataFrame, columns=CATEGORICAL_COLUMNS) -> list[list[str]]:
-    """Per column, its feature names in vocabulary order (a bounded, small list
-    gathered to build the encoder)."""
-    vocab = vocabulary(rows, columns)
-    size = vocab.count()
-    if size > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {size} values is too wide to one-hot encode")
-    got = vocab.select("column_name", "position", "feature_name").collect()
-    labels = {c: [] for c in columns}
-    for r in sorted(got, key=lambda r: (r["column_name"], r["position"])):
-        labels[r["column_name"]].append(r["feature_name"])
-    return [labels[c] for c in columns]
-
-
 def _prefix_stage(columns) -> SQLTransformer:
     exprs = ", ".join(f"concat('{c}_', CAST(`{c}` AS STRING)) AS `_f_{c}`" for c in columns)
     return SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__")

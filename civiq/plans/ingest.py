@@ -11,11 +11,11 @@ the data, never the wall clock).  Counts for the report are gathered with
 
 Layout under a store root::
 
-    v00000001/ ...        snapshot versions (see SnapshotTable)
-    quarantine/v0000000N  rejected rows of the run that wrote version N
-    reports/v0000000N     one-row run report
-    checkpoint/v0000000N  one-row loading checkpoint
-    _schema.ddl           the target's column widths and key, written on first load
+    v0000000N-..             snapshot versions (see SnapshotTable)
+    quarantine/v0000000N-..  rejected rows of the run that wrote version N
+    reports/v0000000N-..     one-row run report
+    checkpoint/v0000000N-..  one-row loading checkpoint
+    _schema.ddl              the target's column widths and key, written on first load
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ from civiq.operators.merge import (
     winners_by_seq,
 )
 from civiq.schema import RAW_COLUMNS, STORE_COLUMNS, STORE_SCHEMA, width_of
-from civiq.sources.snapshots import SnapshotTable, completed_children, path_exists
+from civiq.sources.snapshots import SnapshotTable, attempt_path, committed_path, completed_children, path_exists
 from civiq.sources.tables import read_table, table_path
 from civiq.session import scratch_path
 
@@ -122,7 +122,8 @@ def ingest(spark: SparkSession, feed: DataFrame, store: SnapshotTable, run_day=N
     if observe:
         merged_obs = Observation("merge")
         merged = merged.observe(merged_obs, *merge_aggs)
-    store.write(merged.select(*STORE_COLUMNS, *SNAPSHOT_EXTRA), target)
+    if target not in store.versions():  # a replay only completes what follows the version
+        store.write(merged.select(*STORE_COLUMNS, *SNAPSHOT_EXTRA), target)
 
     if observe:
         counts, merge_counts = read_obs.get, merged_obs.get
@@ -133,8 +134,9 @@ def ingest(spark: SparkSession, feed: DataFrame, store: SnapshotTable, run_day=N
         merge_counts = store.read(target).filter(F.col("_wseq").isNotNull()).agg(*merge_aggs).first().asDict()
         last_update = accepted.agg(*accepted_aggs).first()["last_update"]
 
-    quarantine = f"{store.root}/quarantine/v{target:08d}"
-    if not path_exists(spark, quarantine):
+    quarantine = committed_path(spark, f"{store.root}/quarantine", target)
+    if quarantine is None:
+        quarantine = attempt_path(f"{store.root}/quarantine", target)
         if observe:
             rejected_obs = Observation("rejected")
             rejected.observe(rejected_obs, F.count(F.lit(1)).alias("n")).write.mode(
@@ -152,9 +154,8 @@ def ingest(spark: SparkSession, feed: DataFrame, store: SnapshotTable, run_day=N
         inserted=int(merge_counts.get("inserted") or 0),
         replaced=int(merge_counts.get("replaced") or 0),
         last_update=last_update)
-    report = f"{store.root}/reports/v{target:08d}"
-    if not path_exists(spark, report):
-        _write_one_row(spark, report, {
+    if committed_path(spark, f"{store.root}/reports", target) is None:
+        _write_one_row(spark, attempt_path(f"{store.root}/reports", target), {
             "version": target, "run_day": str(run_day) if run_day else None,
             "rows_read": result.rows_read, "dropped": result.dropped, "rejected": result.rejected,
             "inserted": result.inserted, "replaced": result.replaced},
@@ -166,11 +167,14 @@ def ingest(spark: SparkSession, feed: DataFrame, store: SnapshotTable, run_day=N
 
 
 def advance_checkpoint(spark: SparkSession, store: SnapshotTable, version: int, last_update) -> None:
-    """Record how far loading got, only for a committed store version."""
+    """Record how far loading got, only for a committed store version; late rows
+    never move it back."""
     if version not in store.versions():
         raise RuntimeError(f"store version {version} is not committed")
-    path = f"{store.root}/checkpoint/v{version:08d}"
-    if not path_exists(spark, path):
+    if committed_path(spark, f"{store.root}/checkpoint", version) is None:
+        path, held = attempt_path(f"{store.root}/checkpoint", version), read_checkpoint(spark, store)
+        if held is not None:
+            last_update = max(last_update, held.first()[0])
         spark.createDataFrame([(last_update,)], T.StructType(
             [T.StructField("last_update", T.TimestampType())])).coalesce(1).write.parquet(path)
 

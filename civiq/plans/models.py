@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiq.plans.features import fit_encoder
+from civiq.session import shared_dir
 from civiq.schema import CATEGORICAL_COLUMNS
 
 LABEL = "duration"
@@ -83,20 +84,28 @@ def combination_stats(rows: DataFrame, columns=CATEGORICAL_COLUMNS, extra_keys=(
         (F.var_pop(label) * F.count(F.lit(1))).alias("_sse"))
 
 
+def compact(rows: DataFrame) -> DataFrame:
+    """Combination rows, checkpointed in partitions of about 50,000: each round of boosting
+    runs several jobs over them, whose time is mostly the number of tasks."""
+    shared_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    return rows.coalesce(max(1, rows.count() // 50_000)).checkpoint()
+
+
 def boosting_estimator(num_rounds: int = 100, max_depth: int = 3, min_leaf: int = 1,
                        total_weight: float = 1.0, learning_rate: float = 0.1) -> GBTRegressor:
     """Squared-loss boosting over weighted combination rows (label ``_resid``).
 
-    The input is one row per feature combination, so it is small and cached;
-    rebuilding the per-round errors from it after a lost executor is cheap, and
-    the periodic error checkpoints are switched off."""
+    The input is one row per feature combination, so it is small.  The errors are
+    checkpointed every ten rounds: their lineage grows with each round, and so would the
+    time to schedule the next one."""
     min_fraction = max(0.0, (min_leaf - 0.5) / total_weight) if min_leaf > 1 else 0.0
     return GBTRegressor(
         featuresCol="features", labelCol="_resid", weightCol="_w", predictionCol="_centred",
         maxIter=num_rounds, maxDepth=max_depth, minInstancesPerNode=1,
         minWeightFractionPerNode=min(min_fraction, 0.499999), stepSize=learning_rate / 2.0,
         lossType="squared", subsamplingRate=1.0, maxBins=32, seed=FOREST_SEED,
-        checkpointInterval=-1)
+        checkpointInterval=10)
 
 
 def add_mean_stage(mean: float) -> SQLTransformer:
@@ -109,7 +118,8 @@ def fit_boosting(train_rows: DataFrame, encoder: PipelineModel | None = None,
     encoder = encoder or fit_encoder(train_rows)
     stats = combination_stats(train_rows)
     total, mean = train_rows.agg(F.count(F.lit(1)), F.avg(LABEL)).first()
-    data = encoder.transform(stats).withColumn("_resid", F.col("_mean") - F.lit(mean))
+    data = compact(encoder.transform(stats).withColumn("_resid", F.col("_mean") - F.lit(mean)).select(
+        "features", "_resid", "_w"))
     p = {**BOOSTING_PARAMS, **params}
     model = boosting_estimator(p["num_rounds"], p["max_depth"], p["min_leaf"], float(total)).fit(data)
     return PipelineModel(stages=[*encoder.stages, model, add_mean_stage(float(mean))])

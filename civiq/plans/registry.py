@@ -39,7 +39,9 @@ class ModelRegistry:
 
     def save(self, name: str, bundle: PipelineModel, signature: dict, run_name: str | None = None) -> int:
         """Save ``bundle`` as the next version of ``name``; returns the version."""
-        version = (self.latest(name) or 0) + 1
+        # numbers of interrupted saves are not used again
+        taken = [int(n[1:]) for n in subfolders(self.spark, f"{self.root}/{name}") if n.startswith("v") and n[1:].isdigit()]
+        version = max(taken, default=0) + 1
         path = self._dir(name, version)
         bundle.save(f"{path}/model")
         self.spark.createDataFrame(

@@ -21,6 +21,7 @@ from civiq.functions import (
     parse_whole_number,
 )
 from civiq.operators.cleaning import filter_state
+from civiq.operators.ordering import ordered_index
 from civiq.schema import RESOLVED_STATE, STORE_COLUMNS
 
 #: Stored columns a training row needs to be complete: all but ``coords``.
@@ -241,3 +242,16 @@ JOIN (SELECT district, avg(duration) AS mean_hours, quantile_cont(duration, 0.5)
 
 def district_resolution_summary_job(spark, data_dir: str) -> DataFrame:
     return district_resolution_summary(training_table_hours(spark, data_dir))
+
+
+DENSE_ROW_INDEX_SQL = f"""
+SELECT ticket_id, label_pos, row_number() OVER (ORDER BY ticket_id, label_pos) - 1 AS row_index
+FROM ({TRAINING_TABLE_HOURS_SQL})
+"""
+
+
+def dense_row_index(spark, data_dir: str) -> DataFrame:
+    """Training rows numbered from 0 without gaps, in order of ticket and label position,
+    so that rows keep their number however they are partitioned."""
+    rows = training_table_hours(spark, data_dir).select("ticket_id", "label_pos")
+    return ordered_index(rows, ["ticket_id", "label_pos"])

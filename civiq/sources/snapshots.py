@@ -1,9 +1,9 @@
 """Versioned Parquet snapshots of a keyed table.
 
-A table root holds one folder per version, ``v00000001``, ``v00000002``, ...  A
-version counts only once Spark's commit protocol has written its ``_SUCCESS``
-marker, so a half-written version is never read.  Versions are written with
-``errorifexists``: nothing is ever overwritten, and a job never writes the
+A table root holds one folder per attempt to write a version, named by the version
+and the attempt.  A version counts only once Spark's commit protocol has written an
+attempt's ``_SUCCESS`` marker, so a half-written one is never read and never stands in
+the way of the next attempt.  Nothing is ever overwritten, and a job never writes the
 version it reads.  An optional ``base`` path stands in as version 0 (for example
 a table exported by another system).
 
@@ -13,6 +13,8 @@ disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,22 +53,27 @@ def completed_children(spark: SparkSession, root: str, prefix: str) -> list[str]
     return sorted(names)
 
 
+def attempt_path(root: str, version: int) -> str:
+    """A new folder for one attempt to write ``version`` below ``root``."""
+    return f"{root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+
+
+def committed_path(spark: SparkSession, root: str, version: int) -> str | None:
+    """The folder of the first completed attempt at ``version``, if there is one."""
+    done = completed_children(spark, root, f"v{version:08d}")
+    return f"{root}/{done[0]}" if done else None
+
+
 class SnapshotTable:
     """A keyed table kept as immutable, numbered Parquet versions."""
 
-    PREFIX = "v"
-
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/{self.PREFIX}{version:08d}"
-
     def versions(self) -> list[int]:
-        return [int(n[len(self.PREFIX):]) for n in completed_children(self.spark, self.root, self.PREFIX)
-                if n[len(self.PREFIX):].isdigit()]
+        return sorted({int(n[1:9]) for n in completed_children(self.spark, self.root, "v")})
 
     def latest(self) -> int | None:
         """Greatest committed version; 0 for the base when nothing is written."""
@@ -82,11 +89,13 @@ class SnapshotTable:
         v = self.latest() if version is None else version
         if v is None:
             raise FileNotFoundError(f"no completed version under {self.root}")
-        path = self.base if (v == 0 and self.base) else self.version_path(v)
+        path = self.base if (v == 0 and self.base) else committed_path(self.spark, self.root, v)
         return self.spark.read.parquet(path)
 
     def write(self, df: DataFrame, version: int) -> str:
         """Write ``df`` as ``version``; fails if that version already exists."""
-        path = self.version_path(version)
+        if version in self.versions():
+            raise FileExistsError(f"version {version} of {self.root} is already written")
+        path = attempt_path(self.root, version)
         df.write.mode("errorifexists").parquet(path)
         return path

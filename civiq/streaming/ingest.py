@@ -5,8 +5,8 @@ micro-batch runs the same clean-and-merge as the daily job through
 ``foreachBatch`` and commits store version ``batch_id + 1``.  The stream's
 checkpoint records a batch only after ``foreachBatch`` returns, i.e. after the
 version is written; a restarted query replays at most the last batch, finds
-that version already committed and skips it, so nothing is lost or applied
-twice.  Because the merge keeps the winning feed ``seq`` per stored row, the
+that version already committed and only adds a quarantine or report that is
+missing, so nothing is lost or applied twice.  Because the merge keeps the winning feed ``seq`` per stored row, the
 final table is the same however the files are cut into batches.
 
 The store root used by a stream is its own: version numbers follow batch ids.
@@ -51,8 +51,11 @@ def run_ingest_stream(spark: SparkSession, stream: DataFrame, store: SnapshotTab
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if version not in store.versions():
+        batch = batch.persist()  # read for the merge, the counts and the quarantine
+        try:
             ingest(batch.sparkSession, batch, store, version=version, observe=False)
+        finally:
+            batch.unpersist()
         if bundle is None or predictions is None or version in predictions.versions():
             return
         current = store.read(version)

@@ -19,6 +19,7 @@ CASES = [
     (cleaning.ticket_labels_job, cleaning.TICKET_LABELS_SQL),
     (cleaning.first_stored_rows, cleaning.FIRST_ROWS_SQL),
     (cleaning.backlog_by_district_job, cleaning.BACKLOG_BY_DISTRICT_SQL),
+    (training.dense_row_index, training.DENSE_ROW_INDEX_SQL),
     (training.training_table_hours, training.TRAINING_TABLE_HOURS_SQL),
     (training.training_table_days, training.TRAINING_TABLE_DAYS_SQL),
 ]
