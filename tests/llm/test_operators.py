@@ -110,7 +110,7 @@ def test_archives_give_back_every_payload(spark):
 
 def test_incomplete_segments_give_no_payload():
     import pandas as pd
-    whole = pd.DataFrame({"page_id": [1, 1], "segment": [2, 1], "total": [10, 0], "block": [b"\n0\r\n\r\n", b"\r\n\r"]})
+    whole = pd.DataFrame({"page_id": [1, 1], "segment": [2, 1], "total": [9, 0], "block": [b"\n0\r\n\r\n", b"\r\n\r"]})
     assert archives._joined(whole)["payload"].iloc[0] == b""
     assert archives._joined(whole[:1])["payload"].iloc[0] is None
 
