@@ -212,7 +212,7 @@ class Network:
         return out
 
 
-def _trained(weights: np.ndarray | None, end: int):
+def _trained(weights: np.ndarray, end: int):
     def trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         network, seen = Network(weights), 0
         for batch in batches:
@@ -250,7 +250,9 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts = (texts.filter("not held_out").select("text").mapInPandas(_counts, "word binary, n bigint")
               .groupBy("word").agg(F.sum("n").alias("n")).filter("n > 0").checkpoint())
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = [(bytes(w), n) for w, n in counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()]
+    # the checkpoint picks them in a task; collecting at once would send each partition's to the driver
+    head = sorted(((bytes(w), n) for w, n in counts.orderBy(F.desc("n"), "word").limit(HEAD).checkpoint().collect()),
+                  key=lambda r: (-r[1], r[0]))
     classes = Classes(head)
     mass = np.full(CLASSES, 0.1)
     for k, m in counts.mapInPandas(_mass(classes), "k int, mass double").groupBy("k").sum("mass").collect():
@@ -261,13 +263,14 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     encoded = encoded.withColumn("row", F.monotonically_increasing_id())
     learned, end = encoded.filter("not held_out").select("classes"), classes.of(END)
 
-    def averaged(part: DataFrame, weights: np.ndarray | None) -> np.ndarray | None:
+    def averaged(part: DataFrame, weights: np.ndarray) -> np.ndarray:
         rows = (part.mapInPandas(_trained(weights, end), "k int, w double, seen double").groupBy("k")
                 .agg(F.sum("w") / F.sum("seen")).orderBy("k").collect())
         return np.array([r[1] for r in rows]) if rows else weights
 
-    weights = averaged(learned, averaged(learned.limit(FIRST).coalesce(1), None))
-    weights = Network().weights if weights is None else weights
+    start = Network()
+    start.bias[:] = np.log(mass / mass.sum())  # before it learns, it knows how frequent classes are
+    weights = averaged(learned, averaged(learned.limit(FIRST).coalesce(1), start.weights))
 
     # rare words' counts
     rare = (encoded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row")
