@@ -82,35 +82,26 @@ def with_coordinate_text(df: DataFrame) -> DataFrame:
         "longitude", coords_longitude_text("coords"))
 
 
-def merge_by_seq(store: DataFrame, winners: DataFrame, columns=STORE_COLUMNS,
-                 derive=with_coordinate_text) -> DataFrame:
-    """Merge one-per-key ``winners`` (from :func:`winners_by_seq`) into ``store``.
+def changes_by_seq(store: DataFrame, winners: DataFrame, columns=STORE_COLUMNS,
+                   derive=with_coordinate_text) -> DataFrame:
+    """The rows that ``winners`` (one per key, from :func:`winners_by_seq`) change in ``store``.
 
     A winner replaces every stored row of its key unless the stored row itself
     came from a feed row with a seq at least as great (a replayed load).  New
-    keys are inserted; nothing is deleted.  The result has ``columns``, ``_seq``,
-    ``_wseq`` (the winning feed seq for rows written by this merge) and
-    ``_matched`` (whether a stored row had the key).
+    keys are inserted.  The result has ``columns``, ``_seq``, ``_wseq`` (the
+    winning feed seq) and ``_matched`` (whether a stored row had the key).  Only
+    the stored keys and their seq are read, not whole stored rows.
     """
     shared_dir(store.sparkSession)
     if SEQ_COL not in store.columns:
         store = store.withColumn(SEQ_COL, F.lit(None).cast("bigint"))
-    stored = store.withColumn("_nk", norm_key("ticket_id"))
     # one row per key of the stored side: the newest feed seq it already holds
-    held = stored.groupBy("_nk").agg(F.max(SEQ_COL).alias("_held"), F.count(F.lit(1)).alias("_nstored"))
+    held = store.groupBy(norm_key("ticket_id").alias("_nk")).agg(F.max(SEQ_COL).alias("_held"), F.count(F.lit(1)).alias("_nstored"))
     effective = (winners.join(held, "_nk", "left")
                  .filter(F.col("_held").isNull() | (F.col("_wseq") > F.col("_held"))))
-    # the winning rows feed both the kept-row anti join and the written rows:
-    # materialise them once (one row per changed ticket) instead of scanning and
-    # reducing the feed twice
-    effective = effective.checkpoint(eager=True)
-    kept = stored.join(effective.select("_nk"), "_nk", "left_anti").select(
-        *columns, SEQ_COL, F.lit(None).cast("bigint").alias("_wseq"),
-        F.lit(True).alias("_matched"))
-    written = derive(effective).select(
+    return derive(effective).select(
         *columns, F.col("_wseq").alias(SEQ_COL), "_wseq",
         F.col("_nstored").isNotNull().alias("_matched"))
-    return kept.unionByName(written)
 
 
 def merge_newest(store: DataFrame, accepted: DataFrame, columns=STORE_COLUMNS,
@@ -143,10 +134,11 @@ def merge_newest(store: DataFrame, accepted: DataFrame, columns=STORE_COLUMNS,
 def upsert_raw(store: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge feed rows into the stored table with no cleaning: per key the feed
     row with the greatest seq replaces the 16 raw columns, nulls included."""
-    winners = winners_by_seq(feed)
-    merged = merge_by_seq(store.select(*RAW_COLUMNS), winners, columns=RAW_COLUMNS,
-                          derive=lambda d: d)
-    return merged.select(*RAW_COLUMNS)
+    # read for the stored rows that stay and for the new ones: reduce the feed once
+    changed = changes_by_seq(store, winners_by_seq(feed), columns=RAW_COLUMNS, derive=lambda d: d).checkpoint()
+    keys = changed.select(norm_key("ticket_id").alias("_nk"))
+    kept = store.withColumn("_nk", norm_key("ticket_id")).join(keys, "_nk", "left_anti")
+    return kept.select(*RAW_COLUMNS).unionByName(changed.select(*RAW_COLUMNS))
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:

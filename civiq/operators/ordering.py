@@ -69,28 +69,36 @@ def ordered_index(df: DataFrame, order_by, partition_by=(), name: str = "row_ind
 def exact_quantiles(df: DataFrame, value: str, probs, group: str | None = None) -> DataFrame:
     """Linearly interpolated quantiles (position ``(n-1)·p`` from 0) per group.
 
-    Exact at any size: values are numbered with :func:`ordered_index`, then only
-    the two order statistics around each wanted position are joined out and
-    combined.  No task ever holds a whole group (unlike the ``percentile``
-    aggregate, whose buffer keeps every distinct value of a group).
-    Returns ``[group,] p, value``.
+    Exact at any size: rows are first counted per distinct value, so a value that most
+    rows share is one row from there on.  The distinct values are then range-partitioned
+    and their counts summed up in order, which gives the positions each value covers.
+    No task holds a whole group (unlike the ``percentile`` aggregate, whose buffer keeps
+    every distinct value of a group).  Returns ``[group,] p, value``.
     """
+    spark = df.sparkSession
+    shared_dir(spark)
     groups = [group] if group else []
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    # ties in value are harmless: equal values are interchangeable
-    ranked = ordered_index(vals, ["_v"], groups, name="_r", total="_n")
-    sizes = ranked.select(*groups, "_n").distinct()
-    wanted = (sizes
-              .select(*groups, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+    counted = (df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+               .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    ranged = (counted.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *groups, "_v")
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    whole = Window.partitionBy(*groups)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per range partition and group
+    sums = ranged.groupBy(*groups, "_part").agg(F.sum("_c").alias("_s")).select(
+        *groups, "_part", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_base"), F.sum("_s").over(whole).alias("_n"))
+    within = Window.partitionBy(*groups, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("_base") + F.coalesce(F.sum("_c").over(within), F.lit(0))
+    covers = lambda at: (F.col("_first") <= at) & (at < F.col("_first") + F.col("_c"))
+    low = F.floor("_pos")
+    picked = (ranged.join(sums, [*groups, "_part"]).withColumn("_first", first)
+              .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
               .withColumn("_pos", F.col("p") * (F.col("_n") - 1))
-              .withColumn("_lo", F.floor("_pos").cast("bigint"))
-              .withColumn("_r", F.explode(F.array(F.col("_lo"), F.col("_lo") + 1))))
-    # at most two rows per (group, probability): small enough to broadcast
-    needed = ranked.select(*groups, "_r", "_v").join(F.broadcast(wanted), [*groups, "_r"])
-    picked = needed.groupBy(*groups, "p").agg(
-        F.min(F.when(F.col("_r") == F.col("_lo"), F.col("_v"))).alias("_a"),
-        F.min(F.when(F.col("_r") == F.col("_lo") + 1, F.col("_v"))).alias("_b"),
-        F.first(F.col("_pos") - F.col("_lo")).alias("_frac"))
+              .filter(covers(low) | covers(low + 1))
+              .groupBy(*groups, "p").agg(
+                  F.min(F.when(covers(low), F.col("_v"))).alias("_a"),
+                  F.min(F.when(covers(low + 1), F.col("_v"))).alias("_b"),
+                  F.first(F.col("_pos") - low).alias("_frac")))
     return picked.select(
         *groups, "p",
         F.when(F.col("_b").isNull() | (F.col("_frac") == 0), F.col("_a"))

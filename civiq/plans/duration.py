@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiq.plans import models
-from civiq.plans.features import encoder_feature_names, fit_encoder
+from civiq.plans.features import encoder_feature_names, fit_encoder, vocabulary
 from civiq.plans.registry import ModelRegistry, check_signature, signature_of
 from civiq.plans.splits import assign_folds, split_by_ticket
 from civiq.plans.training import training_table_hours
@@ -170,16 +170,22 @@ def grid_search_boosting(spark, data_dir: str) -> DataFrame:
     return table
 
 
-def _train(spark, data_dir: str, kind: str, run_day=None):
+def _train(spark, data_dir: str, kind: str, run_day=None, candidates=None):
     from civiq.plans.tuning import search_boosting, search_forest
     train, test = split_rows(spark, data_dir)
-    folds = assign_folds(training_table_hours(spark, data_dir))
+    rows = training_table_hours(spark, data_dir)
     search = search_forest if kind == "forest" else search_boosting
-    _, best, bundle = search(train, folds)
+    _, best, bundle = search(train, assign_folds(rows), candidates)
     metrics = models.regression_metrics(holdout(bundle, test)).first()
     name = FOREST_NAME if kind == "forest" else BOOSTING_NAME
-    registry(spark, data_dir).save(name, bundle, signature_of(train, CATEGORICAL_COLUMNS),
-                                   run_name=f"{name}-{(run_day or date.today()):%Y-%m-%d}")
+    # a scoring request names every category of the training table
+    names = [r["feature_name"] for r in vocabulary(rows).orderBy("feature_index").collect()]
+    run_name = f"{name}-{(run_day or date.today()):%Y-%m-%d}"
+    version = registry(spark, data_dir).save(
+        name, bundle, signature_of(train, CATEGORICAL_COLUMNS) | {"request_inputs": names}, run_name=run_name)
+    (importance_table(spark, bundle).filter("selected").select(
+        F.lit(run_name).alias("run_name"), F.lit(version).alias("version"), "feature_name", "importance")
+     .coalesce(1).write.mode("append").parquet(selected_features_path(spark, data_dir)))
     size_key = "num_trees" if kind == "forest" else "num_rounds"
     params = (forest_run_params(best["max_depth"], best["min_leaf"], best[size_key]) if kind == "forest"
               else {"max_depth": best["max_depth"], "min_samples_leaf": best["min_leaf"],
@@ -191,16 +197,23 @@ def _train(spark, data_dir: str, kind: str, run_day=None):
     return row, bundle, size_key
 
 
-def train_duration_forest(spark, data_dir: str, run_day=None) -> DataFrame:
-    """Tune by 5-fold search, refit, evaluate on held-out tickets, save the bundle
-    as a new version and append a run record."""
-    row, _, key = _train(spark, data_dir, "forest", run_day)
+def selected_features_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the features that each training run found at least of median importance."""
+    return f"{workspace(spark, data_dir)}/selected-features"
+
+
+def train_duration_forest(spark, data_dir: str, run_day=None, candidates=None) -> DataFrame:
+    """Tune by 5-fold search (over ``candidates``, the whole grid unless given), refit,
+    evaluate on held-out tickets, save the bundle as a new version, append a run record
+    and report the features of at least median importance."""
+    row, _, key = _train(spark, data_dir, "forest", run_day, candidates)
     return spark.createDataFrame([row], f"max_depth int, min_leaf int, {key} int, cv_mse double, "
                                         "rmse double, mae double, r2 double, n_train bigint, n_test bigint")
 
 
-def train_duration_boosting(spark, data_dir: str, run_day=None) -> DataFrame:
-    row, _, key = _train(spark, data_dir, "boosting", run_day)
+def train_duration_boosting(spark, data_dir: str, run_day=None, candidates=None) -> DataFrame:
+    """As :func:`train_duration_forest`, with boosted trees."""
+    row, _, key = _train(spark, data_dir, "boosting", run_day, candidates)
     return spark.createDataFrame([row], f"max_depth int, min_leaf int, {key} int, cv_mse double, "
                                         "rmse double, mae double, r2 double, n_train bigint, n_test bigint")
 

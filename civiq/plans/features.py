@@ -168,6 +168,11 @@ def category_vocabulary(spark, data_dir: str) -> DataFrame:
 
 
 def one_hot_tickets(spark, data_dir: str) -> DataFrame:
+    """Encoded training rows; the fitted encoder is saved as a new version for scoring."""
+    from civiq.plans.duration import registry
+    from civiq.plans.registry import signature_of
     from civiq.plans.training import training_table_hours
-    return one_hot(training_table_hours(spark, data_dir))
-
+    rows = training_table_hours(spark, data_dir)
+    encoder = fit_encoder(rows)
+    registry(spark, data_dir).save("ticket_encoder", encoder, signature_of(rows, CATEGORICAL_COLUMNS))
+    return one_hot(rows, encoder)

@@ -3,7 +3,7 @@ ticket table as a new snapshot version.
 
 One run reads the newest completed store version and the landed rows, drops
 incomplete rows, quarantines over-width or keyless rows with their reason,
-merges the rest by ticket key and writes the next version.  Only after that
+merges the rest by ticket key and writes the changed tickets as the next version.  Only after that
 version is committed does it write the quarantine, the run report and the
 loading checkpoint (the greatest ``last_activity`` actually merged, derived from
 the data, never the wall clock).  Counts for the report are gathered with
@@ -21,6 +21,7 @@ Layout under a store root::
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from civiq.functions import parse_instant
 from civiq.operators.cleaning import complete_condition
 from civiq.operators.merge import (
     SEQ_COL,
+    changes_by_seq,
     merge_actions,
-    merge_by_seq,
     merge_newest,
     split_accepted,
     upsert_raw,
@@ -115,7 +116,7 @@ def ingest(spark: SparkSession, feed: DataFrame, store: SnapshotTable, run_day=N
         accepted = accepted.filter(readable)
         merged = merge_newest(before, accepted)
     else:
-        merged = merge_by_seq(before, winners_by_seq(accepted))
+        merged = changes_by_seq(before, winners_by_seq(accepted))
     merge_aggs = [
         F.sum((F.col("_wseq").isNotNull() & ~F.col("_matched")).cast("long")).alias("inserted"),
         F.sum((F.col("_wseq").isNotNull() & F.col("_matched")).cast("long")).alias("replaced")]
@@ -123,7 +124,8 @@ def ingest(spark: SparkSession, feed: DataFrame, store: SnapshotTable, run_day=N
         merged_obs = Observation("merge")
         merged = merged.observe(merged_obs, *merge_aggs)
     if target not in store.versions():  # a replay only completes what follows the version
-        store.write(merged.select(*STORE_COLUMNS, *SNAPSHOT_EXTRA), target)
+        write = store.write if newest_wins or previous is None else store.write_changes
+        write(merged.select(*STORE_COLUMNS, *SNAPSHOT_EXTRA), target)
 
     if observe:
         counts, merge_counts = read_obs.get, merged_obs.get
@@ -131,7 +133,7 @@ def ingest(spark: SparkSession, feed: DataFrame, store: SnapshotTable, run_day=N
         last_update = accepted_obs.get.get("last_update")
     else:
         counts = feed.agg(*feed_aggs).first().asDict()
-        merge_counts = store.read(target).filter(F.col("_wseq").isNotNull()).agg(*merge_aggs).first().asDict()
+        merge_counts = store.read_changes(target).filter(F.col("_wseq").isNotNull()).agg(*merge_aggs).first().asDict()
         last_update = accepted.agg(*accepted_aggs).first()["last_update"]
 
     quarantine = committed_path(spark, f"{store.root}/quarantine", target)
@@ -193,7 +195,36 @@ def resume_day(spark: SparkSession, store: SnapshotTable):
     cp = read_checkpoint(spark, store)
     if cp is None:
         return None
-    return cp.select(F.to_date("last_update")).first()[0]
+    return cp.select(_utc_day("last_update")).first()[0]
+
+
+def _utc_day(column: str) -> F.Column:
+    return F.to_date(F.to_utc_timestamp(column, F.current_timezone()))
+
+
+def last_run_day(spark: SparkSession, store: SnapshotTable) -> date | None:
+    """The latest day whose daily run has finished."""
+    root = f"{store.root}/reports"
+    done = [f"{root}/{name}" for name in completed_children(spark, root, "v")]
+    return spark.read.parquet(*done).agg(F.max(F.to_date("run_day"))).first()[0] if done else None
+
+
+def load_day(spark: SparkSession, feed: DataFrame, store: SnapshotTable, run_day: date) -> IngestResult | None:
+    """The daily run for ``run_day``; None, and nothing written, if that day or a later one is done.
+
+    Takes what had landed by the end of that day (UTC) and either landed after the last run's day,
+    however old its activity, or was active since the checkpoint's day.  Rows taken twice change
+    nothing.  Rows without a landing time are taken each time.
+    """
+    done = last_run_day(spark, store)
+    if done is not None and run_day <= done:
+        return None
+    landed = _utc_day("fetched_at")
+    rows = feed.filter(landed.isNull() | (landed <= F.lit(run_day)))
+    if done is not None:
+        active = parse_instant("last_activity") >= F.lit(resume_day(spark, store)).cast("timestamp")
+        rows = rows.filter(landed.isNull() | (landed > F.lit(done)) | F.coalesce(active, F.lit(False)))
+    return ingest(spark, rows, store, run_day=run_day)
 
 
 def read_store(store: SnapshotTable, version: int | None = None) -> DataFrame:
@@ -207,11 +238,18 @@ def _store_over(spark, data_dir: str, name: str, with_base: bool = True) -> Snap
     return SnapshotTable(spark, scratch_path(spark, name), base=base)
 
 
-def ingest_daily_feed(spark, data_dir: str, run_day=None) -> DataFrame:
-    """All landed feed rows merged into the stored table; returns the new version."""
-    store = _store_over(spark, data_dir, "ticket-store")
-    result = ingest(spark, read_table(spark, data_dir, "ticket_feed"), store, run_day=run_day)
-    return read_store(store, result.version)
+def ingest_daily_feed(spark, data_dir: str, run_day: date | None = None, root: str | None = None) -> DataFrame:
+    """The daily run over the landed feed; returns the stored table after it.
+
+    ``root`` is the folder of the table that daily runs continue; without it the run starts a new
+    one from the stored table.  ``run_day`` is the last landed day unless given.
+    """
+    store = (SnapshotTable(spark, root, base=table_path(data_dir, "ticket_store")) if root
+             else _store_over(spark, data_dir, "ticket-store"))
+    feed = read_table(spark, data_dir, "ticket_feed")
+    run_day = run_day or feed.agg(F.max(_utc_day("fetched_at"))).first()[0] or date.today()
+    load_day(spark, feed, store, run_day)
+    return read_store(store)
 
 
 def first_full_load(spark, data_dir: str) -> DataFrame:

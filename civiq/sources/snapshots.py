@@ -4,7 +4,12 @@ A table root holds one folder per attempt to write a version, named by the versi
 and the attempt.  A version counts only once Spark's commit protocol has written an
 attempt's ``_SUCCESS`` marker, so a half-written one is never read and never stands in
 the way of the next attempt.  Nothing is ever overwritten, and a job never writes the
-version it reads.  An optional ``base`` path stands in as version 0 (for example
+version it reads.
+
+A version is either the whole table or only the changed keys' rows, in a folder whose
+name ends in ``-changes``.  Reading starts from the newest whole version and puts later
+changes in its rows' place; :meth:`SnapshotTable.compact` adds the whole table to a
+version, so that later reads start there.  An optional ``base`` path stands in as version 0 (for example
 a table exported by another system).
 
 Paths go through the Hadoop FileSystem API, so the same code works on a local
@@ -15,7 +20,14 @@ from __future__ import annotations
 
 import uuid
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from civiq.functions import norm_key
+
+CHANGES = "-changes"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -65,12 +77,21 @@ def committed_path(spark: SparkSession, root: str, version: int) -> str | None:
 
 
 class SnapshotTable:
-    """A keyed table kept as immutable, numbered Parquet versions."""
+    """A keyed table kept as immutable, numbered Parquet versions.
+
+    Keys are equal when they differ only in letter case and trailing blanks.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, key: str = "ticket_id"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self.key = key
+
+    def _folders(self, changes: bool) -> dict[int, str]:
+        """First completed folder of each version that holds changes, or the whole table."""
+        names = completed_children(self.spark, self.root, "v")
+        return {int(n[1:9]): f"{self.root}/{n}" for n in reversed(names) if n.endswith(CHANGES) == changes}
 
     def versions(self) -> list[int]:
         return sorted({int(n[1:9]) for n in completed_children(self.spark, self.root, "v")})
@@ -86,16 +107,51 @@ class SnapshotTable:
         return self.latest() is not None
 
     def read(self, version: int | None = None) -> DataFrame:
+        """The table as of a version.  Columns that only changed rows have are null in others."""
         v = self.latest() if version is None else version
-        if v is None:
-            raise FileNotFoundError(f"no completed version under {self.root}")
-        path = self.base if (v == 0 and self.base) else committed_path(self.spark, self.root, v)
-        return self.spark.read.parquet(path)
+        whole = ({0: self.base} if self.base else {}) | self._folders(False)
+        start = max((n for n in whole if v is not None and n <= v), default=None)
+        changes = {n: path for n, path in self._folders(True).items() if start is not None and start < n <= v}
+        if start is None or v != max([start, *changes]):
+            raise FileNotFoundError(f"no completed version {v} under {self.root}")
+        rows = self.spark.read.parquet(whole[start])
+        if not changes:
+            return rows
+        changed = reduce(DataFrame.unionByName, (
+            self.spark.read.parquet(path).withColumn("_version", F.lit(n)) for n, path in sorted(changes.items())))
+        if len(changes) > 1:
+            newest = changed.groupBy("_key").agg(F.max("_version").alias("_version"))
+            changed = changed.join(newest, ["_key", "_version"], "left_semi")
+        kept = rows.withColumn("_key", norm_key(self.key)).join(changed.select("_key"), "_key", "left_anti")
+        return kept.drop("_key").unionByName(
+            changed.filter("_present").drop("_key", "_version", "_present"), allowMissingColumns=True)
+
+    def read_changes(self, version: int) -> DataFrame:
+        """The rows that a version wrote: its changes, or the whole table."""
+        return self.spark.read.parquet((self._folders(False) | self._folders(True))[version])
 
     def write(self, df: DataFrame, version: int) -> str:
-        """Write ``df`` as ``version``; fails if that version already exists."""
+        """Write ``df`` as the whole table of ``version``; fails if that version already exists."""
+        return self._write(df, version, "")
+
+    def write_changes(self, df: DataFrame, version: int, keys: DataFrame | None = None) -> str:
+        """Write ``version`` as the previous one with all rows of some keys replaced by ``df``.
+        ``keys`` (one column, named as the table's key) lists further keys, whose rows go if ``df`` has none."""
+        rows = df.withColumn("_key", norm_key(self.key)).withColumn("_present", F.lit(True))
+        if keys is not None:
+            listed = keys.select(norm_key(self.key).alias("_key")).distinct()
+            rows = rows.join(listed, "_key", "full").withColumn("_present", F.coalesce("_present", F.lit(False)))
+        return self._write(rows, version, CHANGES)
+
+    def compact(self) -> None:
+        """Adds the whole table to the newest version, unless that has it."""
+        version = self.latest()
+        if version in self._folders(True) and version not in self._folders(False):
+            self.read(version).write.mode("errorifexists").parquet(attempt_path(self.root, version))
+
+    def _write(self, df: DataFrame, version: int, kind: str) -> str:
         if version in self.versions():
             raise FileExistsError(f"version {version} of {self.root} is already written")
-        path = attempt_path(self.root, version)
+        path = attempt_path(self.root, version) + kind
         df.write.mode("errorifexists").parquet(path)
         return path

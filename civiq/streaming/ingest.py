@@ -6,8 +6,8 @@ micro-batch runs the same clean-and-merge as the daily job through
 checkpoint records a batch only after ``foreachBatch`` returns, i.e. after the
 version is written; a restarted query replays at most the last batch, finds
 that version already committed and only adds a quarantine or report that is
-missing, so nothing is lost or applied twice.  Because the merge keeps the winning feed ``seq`` per stored row, the
-final table is the same however the files are cut into batches.
+missing, so nothing is lost or applied twice.  Because the merge keeps the winning feed
+``seq`` per stored row, the final table is the same however the files are cut into batches.
 
 The store root used by a stream is its own: version numbers follow batch ids.
 """
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civiq.functions import norm_key
 from civiq.plans.ingest import ingest
 from civiq.plans.training import training_table
 from civiq.schema import FEED_SCHEMA, STORE_COLUMNS
@@ -36,15 +35,17 @@ def feed_stream(spark: SparkSession, landing: str, schema: T.StructType = FEED_S
 def _predictions(bundle: PipelineModel, store_rows: DataFrame) -> DataFrame:
     rows = training_table(store_rows, "hours")
     return bundle.transform(rows).select(
-        norm_key("ticket_id").alias("_nk"), "ticket_id", "label_pos",
+        "ticket_id", "label_pos",
         F.col("duration").alias("true"), F.col("prediction").alias("predicted"))
 
 
 def run_ingest_stream(spark: SparkSession, stream: DataFrame, store: SnapshotTable, checkpoint: str,
-                      bundle: PipelineModel | None = None, predictions: SnapshotTable | None = None):
+                      bundle: PipelineModel | None = None, predictions: SnapshotTable | None = None,
+                      compact_every: int = 50):
     """Merge every available landed batch into ``store`` (and, with a ``bundle``,
     keep ``predictions`` of every resolved ticket's labels current), then stop.
-    Returns the finished ``StreamingQuery``."""
+    A batch writes only the tickets it changes; every ``compact_every`` batches the whole
+    tables are written, so that reading them stays cheap.  Returns the finished ``StreamingQuery``."""
     if bundle is not None and predictions is not None and predictions.latest() is None:
         # predictions of the starting table, so untouched tickets are covered too
         predictions.write(_predictions(bundle, store.read().select(*STORE_COLUMNS)), 0)
@@ -56,13 +57,16 @@ def run_ingest_stream(spark: SparkSession, stream: DataFrame, store: SnapshotTab
             ingest(batch.sparkSession, batch, store, version=version, observe=False)
         finally:
             batch.unpersist()
-        if bundle is None or predictions is None or version in predictions.versions():
-            return
-        current = store.read(version)
-        changed = current.filter(F.col("_wseq").isNotNull()).select(*STORE_COLUMNS)
-        changed_keys = changed.select(norm_key("ticket_id").alias("_nk")).distinct()
-        kept = predictions.read().join(changed_keys, "_nk", "left_anti")
-        predictions.write(kept.unionByName(_predictions(bundle, changed)), version)
+        tables = [store]
+        if bundle is not None and predictions is not None:
+            tables.append(predictions)
+            if version not in predictions.versions():
+                changed = store.read_changes(version).filter(F.col("_wseq").isNotNull()).select(*STORE_COLUMNS)
+                # a ticket that is open again loses its predictions
+                predictions.write_changes(_predictions(bundle, changed), version, keys=changed.select("ticket_id"))
+        if version % compact_every == 0:
+            for table in tables:
+                table.compact()
 
     query = (stream.writeStream.foreachBatch(merge_batch)
              .option("checkpointLocation", checkpoint)

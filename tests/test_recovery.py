@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from civiq.operators import feed, payloads
 from civiq.operators.ordering import prior_running_max
-from civiq.plans.ingest import advance_checkpoint, read_checkpoint
+from civiq.plans.ingest import advance_checkpoint, ingest, load_day, read_checkpoint, read_store
 from civiq.session import scratch_path
 from civiq.sources.snapshots import SnapshotTable
+from civiq.sources.tables import read_table, table_path
 
 
 def test_paging_returns_rows_with_missing_keys(spark):
@@ -55,3 +57,41 @@ def test_checkpoint_never_moves_back(spark):
         table.write(spark.range(1), version)
         advance_checkpoint(spark, table, version, datetime(2023, 12, day))
     assert read_checkpoint(spark, table).first()[0] == datetime(2023, 12, 28)
+
+
+def test_daily_runs_equal_one_run(spark, sf0001):
+    feed, base = read_table(spark, sf0001, "ticket_feed"), table_path(sf0001, "ticket_store")
+    # made up for the test: a row of the first days that lands on the last one
+    late = feed.filter("seq = 5").withColumn("fetched_at", F.lit("2023-12-31 12:00:00").cast("timestamp"))
+    feed = feed.filter("seq <> 5").unionByName(late)
+    daily, once = (SnapshotTable(spark, scratch_path(spark, name), base=base) for name in ("daily", "once"))
+    for day in (date(2023, 9, 1), date(2023, 11, 1), date(2023, 12, 31)):
+        assert load_day(spark, feed, daily, day) is not None
+        assert load_day(spark, feed, daily, day) is None
+    ingest(spark, feed, once)
+    found, expected = (read_store(t) for t in (daily, once))
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
+    assert daily.versions() == [1, 2, 3]
+
+
+def test_small_load_writes_only_changed_tickets(spark, sf0001):
+    table = SnapshotTable(spark, scratch_path(spark, "small"), base=table_path(sf0001, "ticket_store"))
+    feed = read_table(spark, sf0001, "ticket_feed")
+    ingest(spark, feed, table)
+    before, row = table.read().count(), feed.join(table.read().select("ticket_id"), "ticket_id", "left_semi").limit(1)
+    result = ingest(spark, row.select(*feed.columns).withColumn("seq", F.lit(10 ** 9)), table)
+    assert table.read_changes(result.version).count() <= 1
+    rows = table.read()
+    table.compact()
+    assert table.versions() == [1, 2] and rows.count() == before == table.read().count()
+    assert table.read().exceptAll(rows).count() == 0
+
+
+def test_changes_can_take_a_key_away(spark):
+    table = SnapshotTable(spark, scratch_path(spark, "gone"))
+    rows = lambda *r: spark.createDataFrame(list(r), "ticket_id string, n int")
+    table.write(rows(("a", 1), ("a", 2), ("b", 1), (None, 0)), 1)
+    table.write_changes(rows(("A ", 3)), 2, keys=rows(("A", 0), ("b", 0)).select("ticket_id"))
+    table.write_changes(rows(("b", 4), ("b", 5)), 3)
+    read = lambda v: sorted(r["n"] for r in table.read(v).collect())
+    assert (read(1), read(2), read(3)) == ([0, 1, 1, 2], [0, 3], [0, 3, 4, 5])
