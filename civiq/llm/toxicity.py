@@ -31,6 +31,8 @@ _DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
 _SPACED = re.compile(r"(?<![a-z])[a-z](?:[ ._*-][a-z]){3,}(?![a-z])")
 _WORD = re.compile(r"[^\W\d_]+")
 _REMEMBERED = 300_000
+#: Most words that are weighed, those of the strongest evidence first; they are sent to every executor.
+TELLING = 50_000
 #: Character classes: a to z, any other letter, and whatever ends a word.
 _CLASS = np.zeros(256, np.int64)
 _CLASS[97:123] = _CLASS[65:91] = np.arange(1, 27)
@@ -153,7 +155,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     The character model covers all texts; word weights come from up to ``labels.SAMPLE`` labelled
     rows outside the held-out fold.  A word counts only if chance would hardly make any word of
     the sample so frequent among toxic texts.  Null and empty texts get the score of a text
-    without such words.  Repeated rows are scored each; other columns are ignored.
+    without such words; if no text is labelled, every score is a third, so nothing counts as
+    toxic.  Repeated rows are scored each; other columns are ignored.
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -174,13 +177,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             .agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"), F.sum("n").alias("n")).checkpoint())
     whole = used.filter("feature = ''").first()
     toxic, clean = (whole["toxic"], whole["n"] - whole["toxic"]) if whole else (0, 0)
-    share = (toxic + 1) / (toxic + clean + 2)
+    share = (toxic + 1) / (toxic + clean + 3)  # a third if nothing is labelled
     # Chernoff's bound on the chance of such a count, for as many words as there are
     rate = F.col("toxic") / F.col("n")
     surprise = F.col("n") * (rate * F.log(rate / share) + F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - share))).otherwise(0))
     # a beginning shared with other words must be all but certain
-    telling = used.filter((F.col("feature") != "") & (rate > F.when(F.col("feature").endswith("*"), 0.95).otherwise(0.5)) & (surprise > math.log(max(1, used.count())) + 1)).orderBy(
-        F.desc(surprise), "feature").limit(50_000).collect()
+    least_rate = F.when(F.col("feature").endswith("*"), 0.95).otherwise(0.5)
+    telling = (used.filter((F.col("feature") != "") & (rate > least_rate) & (surprise > math.log(max(1, used.count())) + 1))
+               .orderBy(F.desc(surprise), "feature").limit(TELLING).collect())
     weights = {r["feature"]: math.log((r["toxic"] + 0.5) / (toxic + 1)) - math.log((r["n"] - r["toxic"] + 0.5) / (clean + 1))
                for r in telling}
     return (texts.mapInPandas(_scored(restorer, weights, math.log(share / (1 - share))), "id bigint, score double")
