@@ -1,15 +1,14 @@
 """Documents that hold passages of benchmark items, also with edits.
 
-A document's windows of an item's size start where it shares two of the item's longest words at
-about the same distance.  A random walk over a window's words (CGK embedding) turns edit distance
-into Hamming distance, and tables of sampled positions retrieve the items that a window may hold:
-with 128 tables, a window that agrees in 30 % of its positions is found with 97 % recall.
-An exact edit distance of the passage then decides.
+An item is filed under its short character pieces, many of which survive typos, changed words and
+shifts.  Pieces that a text shares with an item at about the same distances place a window; rare
+pieces weigh more.  What a window must share is set below what edits of a fifth of all characters
+leave.  An exact edit distance of the passage then decides.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,34 +17,37 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiq.llm.words import mix
 from civiq.session import shared_dir
 from civiq.sources.tables import read_table
 
 #: Items sent to the executors at once; more items take more passes over the documents.
 ITEMS = 5000
-#: Words of an item that can place a window (its longest, as they are rare), and the fewest words
-#: of an item.
-ANCHORS, LEAST_WORDS = 12, 5
-TABLES, SAMPLED = 128, 3
-_WALK = np.random.default_rng(2023).integers(0, 1 << 62, 4096, dtype=np.uint64)
-
-
-def embed(windows: list[np.ndarray], steps: int) -> np.ndarray:
-    """CGK embeddings of sequences of word hashes, ``steps`` long.
-
-    Each step copies the word at hand and moves on or stays, by a random bit of word and step.
-    """
-    length = np.array([len(w) for w in windows])
-    padded = np.zeros((len(windows), length.max() + 1), np.uint64)
-    for row, w in zip(padded, windows):
-        row[: len(w)] = w
-    at, rows = np.zeros(len(windows), np.int64), np.arange(len(windows))
-    out = np.empty((len(windows), steps), np.uint64)
-    for step in range(steps):
-        word = out[:, step] = padded[rows, at]
-        at = np.minimum(at + (mix(word ^ _WALK[step % len(_WALK)]) & np.uint64(1)).astype(np.int64), length)
-    return out
+#: Fewest words of an item.
+LEAST_WORDS = 5
+#: Characters of a piece, for items of at least so many characters.
+PIECES = {5: 80, 4: 0}
+#: Share of an item's pieces that are filed, the rarest first, and the fewest of an item.
+FILED, LEAST_FILED = 0.5, 60
+#: Share of an item's filed weight that a window must hold, and how far apart (in characters) its
+#: pieces may have moved.
+HELD, MOVED = 0.15, 16
+#: Characters handled at once; longer single texts are handled alone.
+_CHUNK = 1 << 18
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_SLOTS = 20
+
+
+def _signs(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _pieces(signs: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all pieces of ``size`` characters."""
+    out = np.zeros(max(0, len(signs) - size + 1), np.uint64)
+    for i in range(size):
+        out *= _BASE
+        out += signs[i: i + len(out)]
+    return out * _BASE
 
 
 def passage_distance(pattern: str, text: str) -> int:
@@ -67,74 +69,104 @@ def passage_distance(pattern: str, text: str) -> int:
     return best
 
 
+class _Index:
+    """Where pieces of one size stand in the items."""
+
+    def __init__(self, items: list[np.ndarray], numbers: list[int], size: int):
+        self.size = size
+        pieces = [_pieces(items[n], size) for n in numbers]
+        every, n = np.concatenate(pieces), np.array([len(p) for p in pieces])
+        item, place = np.repeat(numbers, n), np.concatenate([np.arange(m) for m in n])
+        _, which, times = np.unique(every, return_inverse=True, return_counts=True)
+        rarest = np.lexsort((place, times[which], item))
+        rank = np.arange(len(every)) - np.repeat(np.cumsum(n) - n, n)
+        filed = rarest[rank < np.repeat(np.maximum(np.minimum(n, LEAST_FILED), n * FILED), n)]
+        filed = filed[np.argsort(every[filed], kind="stable")]
+        self.item, self.place = item[filed], place[filed]
+        self.known, self.first, self.times = np.unique(every[filed], return_index=True, return_counts=True)
+        self.weight = np.clip(20 * (np.log(len(every) / self.times) - 6), 1, 255).astype(np.int64)
+        self.least = HELD * np.bincount(self.item, np.repeat(self.weight, self.times), minlength=len(items))
+        slots = (self.known >> np.uint64(64 - _SLOTS)).astype(np.int64)
+        self.slot = np.searchsorted(slots, np.arange((1 << _SLOTS) + 1)).astype(np.int32)
+        self.used = np.diff(self.slot) > 0
+        self.deepest = int(np.diff(self.slot).max())
+
+    def windows(self, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items, and the places of ``signs`` from which ``2 * MOVED`` characters on they may start."""
+        pieces = _pieces(signs, self.size)
+        slot = (pieces >> np.uint64(64 - _SLOTS)).astype(np.int64)
+        some = np.flatnonzero(self.used[slot])
+        at, known = [some[:0]], [some[:0]]
+        for deep in range(self.deepest):
+            found = self.slot[slot[some]] + deep
+            inside = found < self.slot[slot[some] + 1]
+            some, found = some[inside], found[inside]
+            same = self.known[found] == pieces[some]
+            at.append(some[same])
+            known.append(found[same])
+        at, known = np.concatenate(at), np.concatenate(known)
+        times = self.times[known]
+        entry = np.repeat(self.first[known] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        before = int(self.place.max()) // MOVED + 1
+        strips = before + len(signs) // MOVED + 2
+        strip = (np.repeat(at, times) - self.place[entry]) // MOVED + before
+        shared = np.sort((self.item[entry] * strips + strip) << 8 | np.repeat(self.weight[known], times))
+        if not len(shared):
+            return shared, shared
+        keys = shared >> 8
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        keys, held = keys[starts], np.add.reduceat(shared & 255, starts)
+        both = held.copy()  # an item's pieces may lie on both sides of a border between strips
+        both[:-1] += np.where(np.diff(keys) == 1, held[1:], 0)
+        keys = keys[both >= self.least[keys // strips]]
+        return keys // strips, (keys % strips - before) * MOVED
+
+
 class _Items:
     def __init__(self, items: list[tuple[int, str]], percent: int):
         self.percent = percent
-        self.items = {i: t.lower().split() for i, t in items}
-        self.items = {i: w for i, w in self.items.items() if len(w) >= LEAST_WORDS}
-        seen = Counter(w for words in self.items.values() for w in words)
-        self.anchors: dict[str, list[tuple[int, int]]] = defaultdict(list)
-        for item, words in self.items.items():
-            for place in sorted(range(len(words)), key=lambda p: (-len(words[p]), seen[words[p]]))[:ANCHORS]:
-                self.anchors[words[place]].append((item, place))
-        self.ids = {w: i for i, w in enumerate(seen, 1)}
-        self.steps = 2 * max(map(len, self.items.values()), default=0)
-        self.walks, self.sampled = {}, {}
-        for item, words in self.items.items():
-            steps = 2 * len(words)
-            self.walks[item] = embed([self.code(words)], steps)[0]
-            self.sampled[item] = np.random.default_rng(item & 0xFFFFFFFF).integers(0, steps, (TABLES, SAMPLED))
-
-    def code(self, words: list[str]) -> np.ndarray:
-        return mix(np.array([self.ids.get(w, 0) for w in words], np.uint64))
-
-    def windows(self, words: list[str]) -> set[tuple[int, int]]:
-        """``(item, start)`` wherever two anchors of an item stand as far apart as in the item."""
-        hits = defaultdict(list)
-        for at, word in enumerate(words):
-            if word in self.anchors:
-                for item, place in self.anchors[word]:
-                    hits[item].append((at - place, at))
-        out = set()
-        for item, found in hits.items():
-            found.sort()
-            out.update((item, start) for (start, a), (other, b) in zip(found, found[1:])
-                       if a != b and other - start <= 1 + abs(b - a) * self.percent // 100)
+        plain = [(i, t.lower().split()) for i, t in items]
+        self.items = [(i, " ".join(w)) for i, w in plain if len(w) >= LEAST_WORDS]
+        signs, self.indexes, below = [_signs(t) for _, t in self.items], [], np.inf
+        for size, least in PIECES.items():
+            numbers = [n for n, s in enumerate(signs) if least <= len(s) < below]
+            below = least
+            if numbers:
+                self.indexes.append(_Index(signs, numbers, size))
+
+    def found(self, texts: list[str]) -> dict[tuple[int, int], int]:
+        """Distance by text number and item id, of all passages within reach."""
+        out: dict[tuple[int, int], int] = {}
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        signs = _signs("\n".join(texts))
+        for index in self.indexes:
+            for number, start in zip(*(a.tolist() for a in index.windows(signs))):
+                item, passage = self.items[number]
+                slack = len(passage) * self.percent // 100
+                low, high = start - slack, start + 2 * MOVED + len(passage) + slack
+                for row in range(int(np.searchsorted(ends, max(0, low), side="right")), len(texts)):
+                    begin = int(ends[row]) - len(texts[row]) - 1
+                    if begin >= high:
+                        break
+                    window = texts[row][max(0, low - begin): high - begin]
+                    if len(window) < len(passage) - slack or out.get((row, item)) == 0:
+                        continue
+                    distance = 0 if passage in window else passage_distance(passage, window)
+                    if distance * 100 <= len(passage) * self.percent:
+                        out[row, item] = min(distance, out.get((row, item), distance))
         return out
 
-    def retrieved(self, windows: list[tuple[int, np.ndarray]]) -> list[bool]:
-        """Which windows agree with their item in all sampled positions of some table."""
-        keep = []
-        for at in range(0, len(windows), 10_000):
-            some = windows[at: at + 10_000]
-            for (item, _), walk in zip(some, embed([w for _, w in some], self.steps)):
-                own, sampled = self.walks[item], self.sampled[item]
-                same = (walk[: len(own)] == own) & (own != 0)
-                keep.append(bool(same[sampled].all(axis=1).any()))
-        return keep
-
 
 def _search(items: _Items):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            placed, cut = [], []
-            for row, text in enumerate(batch["text"]):
-                words = text.lower().split() if text else []
-                for item, start in sorted(items.windows(words)):
-                    n = len(items.items[item])
-                    slack = 2 + n * items.percent // 100
-                    placed.append((row, item, " ".join(words[max(0, start - slack): start + n + slack])))
-                    cut.append((item, items.code(words[max(0, start): start + n])))
-            found: dict[tuple[int, int], int] = {}
-            for (row, item, text), hit in zip(placed, items.retrieved(cut)):
-                if hit and found.get((row, item)) != 0:
-                    passage = " ".join(items.items[item])
-                    distance = passage_distance(passage, text)
-                    if distance * 100 <= len(passage) * items.percent:
-                        found[row, item] = min(distance, found.get((row, item), distance))
-            ids = batch["id"].to_numpy()
-            yield pd.DataFrame([(ids[row], item, distance) for (row, item), distance in found.items()],
-                               columns=["id", "item_id", "distance"])
+            ids, texts = batch["id"].to_numpy(), [" ".join(t.lower().split()) if t else "" for t in batch["text"]]
+            ends, rows = np.cumsum([len(t) for t in texts]), []
+            for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // _CHUNK)) + 1):
+                if len(some):
+                    found = items.found([texts[row] for row in some])
+                    rows += [(ids[some[row]], item, distance) for (row, item), distance in found.items()]
+            yield pd.DataFrame(rows, columns=["id", "item_id", "distance"])
     return search
 
 

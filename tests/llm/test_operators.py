@@ -145,6 +145,19 @@ def test_benchmark_passages_with_edits(spark):
     assert benchmarks.benchmark_passages(table(spark, rows), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [5, 10, 15, 20])
+def test_benchmark_passages_with_typos(spark, percent):
+    items = [(i, " ".join(prose(RND.randint(12, 50)))) for i in range(100)]
+    rows = []
+    for i, text in items:
+        signs = list(text)  # letters replaced at random, made up for the test
+        for at in RND.sample(range(len(signs)), len(signs) * percent // 100):
+            signs[at] = RND.choice("abcdefghijklmnoprstu")
+        rows.append((i, " ".join([*prose(50), "".join(signs), *prose(50)])))
+    found = benchmarks.benchmark_passages(table(spark, rows), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
 def test_repeated_lines(spark):
     a, b = " ".join(prose(12)), " ".join(prose(12))
     rows = [(1, f"{a}\nx\n{b}"), (2, f"{a[:-1]}\nx"), (3, b[:5] + b[6:]), (4, " ".join(prose(12))), *ODD[:4]]
