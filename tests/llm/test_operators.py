@@ -168,6 +168,20 @@ def test_repeated_lines(spark):
     assert rest == {i: "x" if i == 2 else t for i, t in rows if i != 3}
 
 
+def test_long_lines_may_differ_by_more_and_short_ones_repeat_if_equal(spark):
+    long = [" ".join(prose(50)) for _ in range(60)]  # the changed copies are made up for the test
+    changed = []
+    for line in long:
+        words = line.split()
+        at = RND.randrange(50)
+        words[at] = "x" * min(5, len(words[at])) + words[at][5:]
+        changed.append(" ".join(words))
+    rows = [(i, line) for i, line in enumerate(long)] + [(100 + i, line) for i, line in enumerate(changed)]
+    rows += [(200, "All rights reserved.\nYes.\n}"), (201, "All rights reserved.\nYes.\n}"), (202, "All rights reversed.")]
+    got = {r["doc_id"]: r["repeated"] for r in lines.repeated_lines(table(spark, rows)).collect()}
+    assert got == {100 + i: [0] for i in range(60)} | {201: [0]}
+
+
 def test_secrets_by_pattern(spark):
     key = "AKIA" + "A1B2C3D4E5F6G7H8"
     text = f'é Token: "{"ab12" * 5}" {key} {"0f" * 12} password=short'
