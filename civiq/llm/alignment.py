@@ -153,21 +153,22 @@ class Aligner:
         self.n_a, self.n_b = len(self.a.spelling.size), len(self.b.spelling.size)
         self.signs = [f"{i}{s}" for n, signs in ((self.n_a, ",|"), (self.n_b, ",;")) for s in signs for i in range(n)]
 
-    def align(self, texts: list[str]) -> pd.DataFrame:
-        rows = [(0, 0, 0, 0, "", b"")] * len(texts)
-        for start, part in chunks(texts):
+    def align(self, texts: list[str]) -> Iterator[pd.DataFrame]:
+        """The rows of ``texts`` in turn, a few at a time, as the groups take more room than the texts."""
+        for _, part in chunks(texts):
+            rows = [(0, 0, 0, 0, "", b"")] * len(part)
             spaced = [" " + t for t in part]
             kept, ids = [], ([], [])
             for i, (text, a, b) in enumerate(zip(spaced, self.a.encode(spaced), self.b.encode(part))):
                 data = np.frombuffer(text.encode(), np.uint8)
                 if len(data) > 1 and np.array_equal(self.a.spelling.spell(a), data) and np.array_equal(self.b.spelling.spell(b), data):
-                    kept.append(start + i)
+                    kept.append(i)
                     ids[0].append(a)
                     ids[1].append(b)
             if kept:
                 for i, row in zip(kept, self._rows(*ids)):
                     rows[i] = row
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in self.columns.split(", ")])
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in self.columns.split(", ")])
 
     def _rows(self, a_ids: list[np.ndarray], b_ids: list[np.ndarray]) -> Iterator[tuple]:
         a_last, b_last = (np.cumsum([len(i) for i in ids]) - 1 for ids in (a_ids, b_ids))
@@ -237,7 +238,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, text_col: str
         if key not in _ALIGNERS:
             _ALIGNERS[key] = Aligner(*key)
         for batch in batches:
-            yield _ALIGNERS[key].align([t or "" for t in batch])
+            yield from _ALIGNERS[key].align([t or "" for t in batch])
 
     new = [c.split()[0] for c in Aligner.columns.split(", ")]
     found = F.pandas_udf(aligned, Aligner.columns)(F.col(text_col).cast("string"))

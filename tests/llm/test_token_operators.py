@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from civiq.llm import alignment, repetition, tokens
@@ -77,7 +78,7 @@ def test_alignment_equals_brute_force(spark, frequent):
 def test_a_very_long_text_is_aligned_whole():
     aligner = alignment.Aligner(tokens.byte_vocabulary(), alignment.piece_model())
     n_a, n_b, groups, _ = brute_alignment(aligner, "word " * 3_000)
-    got = aligner.align(["word " * 3_000, "word " * 300_000])
+    got = pd.concat(aligner.align(["word " * 3_000, "word " * 300_000]), ignore_index=True)
     assert got["groups"][0] == groups and (got["n_a"][0], got["n_b"][0]) == (n_a, n_b)
     assert got["n_groups"][1] == 300_001 and got["groups"][1].startswith(groups[:1_000])
 
