@@ -3,17 +3,18 @@ ticket table as a new snapshot version.
 
 One run reads the newest completed store version and the landed rows, drops
 incomplete rows, quarantines over-width or keyless rows with their reason,
-merges the rest by ticket key and writes the changed tickets as the next version.  Only after that
+merges the rest by ticket key and writes the buckets with changed tickets as the next version.  Only after that
 version is committed does it write the quarantine, the run report and the
 loading checkpoint (the greatest ``last_activity`` actually merged, derived from
 the data, never the wall clock).  Counts for the report are gathered with
-``Observation`` while the version is written, so they cost no extra pass.
+``Observation`` while the feed is reduced, so they cost no extra pass.
 
 Layout under a store root::
 
-    v0000000N-..             snapshot versions (see SnapshotTable)
+    v0000000N-..             what each version consists of (see SnapshotTable)
+    buckets/v0000000N-..     the buckets that version N wrote
     quarantine/v0000000N-..  rejected rows of the run that wrote version N
-    reports/v0000000N-..     one-row run report
+    reports/v0000000N-..     one-row run report, with the buckets rewritten
     checkpoint/v0000000N-..  one-row loading checkpoint
     _schema.ddl              the target's column widths and key, written on first load
 """
@@ -44,7 +45,7 @@ from civiq.sources.tables import read_table, table_path
 from civiq.session import scratch_path
 
 #: Columns written to every snapshot version: the 18 stored columns, the seq of
-#: the feed row each came from and the winning seq of rows this version changed.
+#: the feed row each came from and the winning seq of rows that a load changed.
 SNAPSHOT_EXTRA = [SEQ_COL, "_wseq", "_matched"]
 
 
@@ -94,46 +95,42 @@ def ingest(spark: SparkSession, feed: DataFrame, store: SnapshotTable, run_day=N
     delivered, so there the counts come from small aggregates instead."""
     ensure_target(spark, store)
     previous = store.latest()
-    before = store.read(previous) if previous is not None else _empty_store(spark)
     target = version if version is not None else (previous or 0) + 1
 
     feed_aggs = [F.count(F.lit(1)).alias("rows_read"),
                  F.sum((~complete_condition(RAW_COLUMNS)).cast("long")).alias("dropped")]
     accepted_aggs = [F.max(parse_instant("last_activity")).alias("last_update")]
+    read_obs, accepted_obs = Observation("feed"), Observation("accepted")
+    accepted, rejected = split_accepted(feed.observe(read_obs, *feed_aggs) if observe else feed)
     if observe:
-        read_obs = Observation("feed")
-        observed = feed.observe(read_obs, *feed_aggs)
-    else:
-        observed = feed
-    accepted, rejected = split_accepted(observed)
-    if observe:
-        accepted_obs = Observation("accepted")
         accepted = accepted.observe(accepted_obs, *accepted_aggs)
     if newest_wins:
         readable = parse_instant("last_activity").isNotNull()
         rejected = rejected.unionByName(
             accepted.filter(~readable).withColumn("reason", F.lit("last_activity unreadable")))
         accepted = accepted.filter(readable)
-        merged = merge_newest(before, accepted)
-    else:
-        merged = changes_by_seq(before, winners_by_seq(accepted))
-    merge_aggs = [
-        F.sum((F.col("_wseq").isNotNull() & ~F.col("_matched")).cast("long")).alias("inserted"),
-        F.sum((F.col("_wseq").isNotNull() & F.col("_matched")).cast("long")).alias("replaced")]
-    if observe:
-        merged_obs = Observation("merge")
-        merged = merged.observe(merged_obs, *merge_aggs)
-    if target not in store.versions():  # a replay only completes what follows the version
-        write = store.write if newest_wins or previous is None else store.write_changes
-        write(merged.select(*STORE_COLUMNS, *SNAPSHOT_EXTRA), target)
+
+    done = target in store.versions()  # a replay only completes what follows the version
+    if newest_wins and not done:
+        before = store.read(previous) if previous is not None else _empty_store(spark)
+        store.write(merge_newest(before, accepted).select(*STORE_COLUMNS, *SNAPSHOT_EXTRA), target)
+    elif observe or not done:
+        delta = scratch_path(spark, "winners")  # the feed is reduced once, and counted on the way
+        winners_by_seq(accepted).write.parquet(delta)
+        if not done:
+            winners = spark.read.parquet(delta)
+            before = store.read_near(winners, previous) if previous is not None else _empty_store(spark)
+            store.write_changes(changes_by_seq(before, winners).select(*STORE_COLUMNS, *SNAPSHOT_EXTRA), target)
+    merge_counts = store.read_changes(target).filter(F.col("_wseq").isNotNull()).agg(
+        F.sum((~F.col("_matched")).cast("long")).alias("inserted"),
+        F.sum(F.col("_matched").cast("long")).alias("replaced")).first().asDict()
 
     if observe:
-        counts, merge_counts = read_obs.get, merged_obs.get
+        counts = read_obs.get
         # the checkpoint covers every accepted row, winners or not
         last_update = accepted_obs.get.get("last_update")
     else:
         counts = feed.agg(*feed_aggs).first().asDict()
-        merge_counts = store.read_changes(target).filter(F.col("_wseq").isNotNull()).agg(*merge_aggs).first().asDict()
         last_update = accepted.agg(*accepted_aggs).first()["last_update"]
 
     quarantine = committed_path(spark, f"{store.root}/quarantine", target)
@@ -160,9 +157,10 @@ def ingest(spark: SparkSession, feed: DataFrame, store: SnapshotTable, run_day=N
         _write_one_row(spark, attempt_path(f"{store.root}/reports", target), {
             "version": target, "run_day": str(run_day) if run_day else None,
             "rows_read": result.rows_read, "dropped": result.dropped, "rejected": result.rejected,
-            "inserted": result.inserted, "replaced": result.replaced},
+            "inserted": result.inserted, "replaced": result.replaced,
+            "buckets": store.listing(target)["written"]},
             "version int, run_day string, rows_read long, dropped long, rejected long, "
-            "inserted long, replaced long")
+            "inserted long, replaced long, buckets array<int>")
     if last_update is not None:
         advance_checkpoint(spark, store, target, last_update)
     return result

@@ -1,16 +1,13 @@
-"""Versioned Parquet snapshots of a keyed table.
+"""Versioned Parquet snapshots of a keyed table, kept in buckets by key.
 
-A table root holds one folder per attempt to write a version, named by the version
-and the attempt.  A version counts only once Spark's commit protocol has written an
-attempt's ``_SUCCESS`` marker, so a half-written one is never read and never stands in
-the way of the next attempt.  Nothing is ever overwritten, and a job never writes the
-version it reads.
+A row's bucket is a hash of its key.  A version writes whole buckets: all of them at first, later
+only those that hold a changed key, and lists in a small table which folder holds each bucket.  The
+version counts once that list is complete, so readers never see half of it, and an interrupted
+attempt never stands in the way of the next one.  Files are never overwritten or moved: a version
+that is being read stays as it is.
 
-A version is either the whole table or only the changed keys' rows, in a folder whose
-name ends in ``-changes``.  Reading starts from the newest whole version and puts later
-changes in its rows' place; :meth:`SnapshotTable.compact` adds the whole table to a
-version, so that later reads start there.  An optional ``base`` path stands in as version 0 (for example
-a table exported by another system).
+An optional ``base`` path stands in as version 0 (for example a table exported by another system).
+The first changes to it write all buckets.
 
 Paths go through the Hadoop FileSystem API, so the same code works on a local
 disk, HDFS or an object store.
@@ -18,16 +15,21 @@ disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civiq.functions import norm_key
+from civiq.session import shared_dir
 
-CHANGES = "-changes"
+#: Buckets of a new table.  A load rewrites whole buckets, so a large table needs more of them.
+BUCKETS = 32
+#: Column that tells in which version a row was last written.
+WRITTEN = "_written"
+_LISTING = "buckets int, columns string, folders map<int, string>, written array<int>"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -77,21 +79,19 @@ def committed_path(spark: SparkSession, root: str, version: int) -> str | None:
 
 
 class SnapshotTable:
-    """A keyed table kept as immutable, numbered Parquet versions.
+    """A keyed table kept as immutable, numbered versions in buckets.
 
-    Keys are equal when they differ only in letter case and trailing blanks.
+    Keys are equal when they differ only in letter case and trailing blanks.  ``buckets`` holds for
+    a new table; one that has versions keeps its number.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None, key: str = "ticket_id"):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, key: str = "ticket_id",
+                 buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
         self.key = key
-
-    def _folders(self, changes: bool) -> dict[int, str]:
-        """First completed folder of each version that holds changes, or the whole table."""
-        names = completed_children(self.spark, self.root, "v")
-        return {int(n[1:9]): f"{self.root}/{n}" for n in reversed(names) if n.endswith(CHANGES) == changes}
+        self.buckets = buckets
 
     def versions(self) -> list[int]:
         return sorted({int(n[1:9]) for n in completed_children(self.spark, self.root, "v")})
@@ -106,52 +106,80 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self.latest() is not None
 
+    def listing(self, version: int | None) -> Row | None:
+        """What a version lists: ``folders`` by bucket, ``written`` buckets, number of buckets and
+        ``columns``; None for the base and where there is no version."""
+        path = committed_path(self.spark, self.root, version) if version is not None else None
+        if path is None:
+            if version is None or version == 0 and self.base:
+                return None
+            raise FileNotFoundError(f"no completed version {version} under {self.root}")
+        return self.spark.read.schema(_LISTING).parquet(path).first()
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(norm_key(self.key)), F.lit(buckets)).cast("int")
+
+    def _open(self, listed: Row, buckets: set[int] | None = None) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(listed["columns"]))
+        paths = [f"{folder}/_bucket={b}" for b, folder in listed["folders"].items() if buckets is None or b in buckets]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version.  Columns that only changed rows have are null in others."""
-        v = self.latest() if version is None else version
-        whole = ({0: self.base} if self.base else {}) | self._folders(False)
-        start = max((n for n in whole if v is not None and n <= v), default=None)
-        changes = {n: path for n, path in self._folders(True).items() if start is not None and start < n <= v}
-        if start is None or v != max([start, *changes]):
-            raise FileNotFoundError(f"no completed version {v} under {self.root}")
-        rows = self.spark.read.parquet(whole[start])
-        if not changes:
-            return rows
-        changed = reduce(DataFrame.unionByName, (
-            self.spark.read.parquet(path).withColumn("_version", F.lit(n)) for n, path in sorted(changes.items())))
-        if len(changes) > 1:
-            newest = changed.groupBy("_key").agg(F.max("_version").alias("_version"))
-            changed = changed.join(newest, ["_key", "_version"], "left_semi")
-        kept = rows.withColumn("_key", norm_key(self.key)).join(changed.select("_key"), "_key", "left_anti")
-        return kept.drop("_key").unionByName(
-            changed.filter("_present").drop("_key", "_version", "_present"), allowMissingColumns=True)
+        """The table as of a version."""
+        version = self.latest() if version is None else version
+        if version is None:
+            raise FileNotFoundError(f"no completed version under {self.root}")
+        listed = self.listing(version)
+        return self.spark.read.parquet(self.base) if listed is None else self._open(listed).drop(WRITTEN)
+
+    def read_near(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """The buckets that hold the keys of ``rows``, which is read once for it."""
+        listed = self.listing(self.latest() if version is None else version)
+        if listed is None:
+            return self.read(version)
+        near = rows.select(self._bucket(listed["buckets"])).distinct().collect()
+        return self._open(listed, {r[0] for r in near}).drop(WRITTEN)
 
     def read_changes(self, version: int) -> DataFrame:
-        """The rows that a version wrote: its changes, or the whole table."""
-        return self.spark.read.parquet((self._folders(False) | self._folders(True))[version])
+        """The rows that a version wrote anew: those of its changed keys, or the whole table."""
+        listed = self.listing(version)
+        return self._open(listed, set(listed["written"])).filter(F.col(WRITTEN) == version).drop(WRITTEN)
 
-    def write(self, df: DataFrame, version: int) -> str:
+    def write(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as the whole table of ``version``; fails if that version already exists."""
-        return self._write(df, version, "")
-
-    def write_changes(self, df: DataFrame, version: int, keys: DataFrame | None = None) -> str:
-        """Write ``version`` as the previous one with all rows of some keys replaced by ``df``.
-        ``keys`` (one column, named as the table's key) lists further keys, whose rows go if ``df`` has none."""
-        rows = df.withColumn("_key", norm_key(self.key)).withColumn("_present", F.lit(True))
-        if keys is not None:
-            listed = keys.select(norm_key(self.key).alias("_key")).distinct()
-            rows = rows.join(listed, "_key", "full").withColumn("_present", F.coalesce("_present", F.lit(False)))
-        return self._write(rows, version, CHANGES)
-
-    def compact(self) -> None:
-        """Adds the whole table to the newest version, unless that has it."""
-        version = self.latest()
-        if version in self._folders(True) and version not in self._folders(False):
-            self.read(version).write.mode("errorifexists").parquet(attempt_path(self.root, version))
-
-    def _write(self, df: DataFrame, version: int, kind: str) -> str:
+        self._commit(df.withColumn(WRITTEN, F.lit(version)), version, self.buckets, {}, None)
+
+    def write_changes(self, df: DataFrame, version: int, keys: DataFrame | None = None) -> None:
+        """Write ``version`` as the latest one with all rows of some keys replaced by ``df``.
+
+        ``keys`` (one column, named as the table's key) lists further keys, whose rows go if ``df``
+        has none.  Only buckets with such a key are written; the others keep their files.
+        """
+        shared_dir(self.spark)
+        listed = self.listing(self.latest())
+        rows = df.withColumn(WRITTEN, F.lit(version)).checkpoint()
+        changed = rows.select(self.key) if keys is None else rows.select(self.key).union(keys.select(self.key))
+        if listed is None:
+            buckets, folders, touched = self.buckets, {}, None
+            before = self.spark.read.parquet(self.base) if self.base else self.spark.createDataFrame([], df.schema)
+        else:
+            buckets, folders = listed["buckets"], listed["folders"]
+            touched = {r[0] for r in changed.select(self._bucket(buckets)).distinct().collect()}
+            before = self._open(listed, touched)
+        gone = changed.select(norm_key(self.key).alias("_key"))
+        kept = before.withColumn("_key", norm_key(self.key)).join(gone, "_key", "left_anti").drop("_key")
+        self._commit(kept.unionByName(rows, allowMissingColumns=True), version, buckets, folders, touched)
+
+    def _commit(self, rows: DataFrame, version: int, buckets: int, folders: dict[int, str], touched: set[int] | None) -> None:
+        """Write the rows of all ``touched`` buckets (None: of the whole table), then the new listing."""
         if version in self.versions():
             raise FileExistsError(f"version {version} of {self.root} is already written")
-        path = attempt_path(self.root, version) + kind
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        path, columns = attempt_path(f"{self.root}/buckets", version), rows.schema.json()
+        if touched is None or touched:
+            # files follow buckets: a large one is cut into several files, small ones share a task
+            rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
+        found = {int(n.removeprefix("_bucket=")) for n in subfolders(self.spark, path) if n.startswith("_bucket=")}
+        written = found if touched is None else touched
+        now = {b: folder for b, folder in folders.items() if b not in written} | {b: path for b in found}
+        self.spark.createDataFrame([(buckets, columns, now, sorted(written))], _LISTING).coalesce(1).write.parquet(
+            attempt_path(self.root, version))

@@ -40,12 +40,10 @@ def _predictions(bundle: PipelineModel, store_rows: DataFrame) -> DataFrame:
 
 
 def run_ingest_stream(spark: SparkSession, stream: DataFrame, store: SnapshotTable, checkpoint: str,
-                      bundle: PipelineModel | None = None, predictions: SnapshotTable | None = None,
-                      compact_every: int = 50):
+                      bundle: PipelineModel | None = None, predictions: SnapshotTable | None = None):
     """Merge every available landed batch into ``store`` (and, with a ``bundle``,
     keep ``predictions`` of every resolved ticket's labels current), then stop.
-    A batch writes only the tickets it changes; every ``compact_every`` batches the whole
-    tables are written, so that reading them stays cheap.  Returns the finished ``StreamingQuery``."""
+    A batch reads and writes only the buckets whose tickets it changes.  Returns the finished ``StreamingQuery``."""
     if bundle is not None and predictions is not None and predictions.latest() is None:
         # predictions of the starting table, so untouched tickets are covered too
         predictions.write(_predictions(bundle, store.read().select(*STORE_COLUMNS)), 0)
@@ -57,16 +55,10 @@ def run_ingest_stream(spark: SparkSession, stream: DataFrame, store: SnapshotTab
             ingest(batch.sparkSession, batch, store, version=version, observe=False)
         finally:
             batch.unpersist()
-        tables = [store]
-        if bundle is not None and predictions is not None:
-            tables.append(predictions)
-            if version not in predictions.versions():
-                changed = store.read_changes(version).filter(F.col("_wseq").isNotNull()).select(*STORE_COLUMNS)
-                # a ticket that is open again loses its predictions
-                predictions.write_changes(_predictions(bundle, changed), version, keys=changed.select("ticket_id"))
-        if version % compact_every == 0:
-            for table in tables:
-                table.compact()
+        if bundle is not None and predictions is not None and version not in predictions.versions():
+            changed = store.read_changes(version).filter(F.col("_wseq").isNotNull()).select(*STORE_COLUMNS)
+            # a ticket that is open again loses its predictions
+            predictions.write_changes(_predictions(bundle, changed), version, keys=changed.select("ticket_id"))
 
     query = (stream.writeStream.foreachBatch(merge_batch)
              .option("checkpointLocation", checkpoint)

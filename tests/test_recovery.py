@@ -40,7 +40,7 @@ def test_running_maximum_of_no_rows(spark):
 
 
 def test_interrupted_version_can_be_written_again(spark):
-    table = SnapshotTable(spark, scratch_path(spark, "retry"))
+    table = SnapshotTable(spark, scratch_path(spark, "retry"), key="id")
     broken = spark.range(4).selectExpr("if(id = 3, raise_error('stop'), id) AS id")
     with pytest.raises(Exception, match="stop"):
         table.write(broken, 1)
@@ -52,7 +52,7 @@ def test_interrupted_version_can_be_written_again(spark):
 
 
 def test_checkpoint_never_moves_back(spark):
-    table = SnapshotTable(spark, scratch_path(spark, "late"))
+    table = SnapshotTable(spark, scratch_path(spark, "late"), key="id")
     for version, day in ((1, 28), (2, 8)):
         table.write(spark.range(1), version)
         advance_checkpoint(spark, table, version, datetime(2023, 12, day))
@@ -81,10 +81,10 @@ def test_small_load_writes_only_changed_tickets(spark, sf0001):
     before, row = table.read().count(), feed.join(table.read().select("ticket_id"), "ticket_id", "left_semi").limit(1)
     result = ingest(spark, row.select(*feed.columns).withColumn("seq", F.lit(10 ** 9)), table)
     assert table.read_changes(result.version).count() <= 1
-    rows = table.read()
-    table.compact()
-    assert table.versions() == [1, 2] and rows.count() == before == table.read().count()
-    assert table.read().exceptAll(rows).count() == 0
+    assert table.versions() == [1, 2] and table.read().count() == before
+    old, new = (table.listing(v) for v in (1, 2))
+    assert len(new["written"]) <= 1
+    assert {b for b in old["folders"] if old["folders"][b] != new["folders"][b]} == set(new["written"])
 
 
 def test_changes_can_take_a_key_away(spark):
