@@ -22,8 +22,8 @@ from civiq.schema import FEED_COLUMNS, RAW_COLUMNS, RESOLVED_STATE, STORE_COLUMN
 def complete_condition(columns=RAW_COLUMNS, also_not_null=()):
     """True when none of ``columns`` is null or an NA token and none of
     ``also_not_null`` is null."""
-    conds = [~is_missing(c) for c in columns] + [F.col(c).isNotNull() for c in also_not_null]
-    return reduce(lambda a, b: a & b, conds)
+    # as text: thousands of single literals would take longer to build than most loads to run
+    return F.expr(" AND ".join([f"NOT {S.is_missing(f'`{c}`')}" for c in columns] + [f"`{c}` IS NOT NULL" for c in also_not_null]))
 
 
 def drop_incomplete(df: DataFrame, subset=None, also_not_null=("seq", "fetched_at")) -> DataFrame:

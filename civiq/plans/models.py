@@ -2,15 +2,8 @@
 
 * Forest: ``RandomForestRegressor`` with every parameter set -- all features are
   split candidates, variance (squared-error) splitting, seeded bagging.
-* Boosting: ``GBTRegressor`` with squared loss.  Spark's trees fit the negative
-  gradient ``2·(y - F)``, so a learning rate of 0.1 is ``stepSize=0.05``; the
-  label is centred on the training mean so the ensemble starts from the mean.
-  Because every feature is a one-hot indicator of (type, district, province),
-  boosting trains on one row per distinct combination, weighted by its row
-  count and labelled with its mean.  Squared-error split gains and leaf values
-  depend only on those sums, so this is the same fit as on the rows, while the
-  data each iteration scans no longer grows with the table.  The minimum leaf
-  size becomes a minimum leaf weight.
+* Boosting: squared loss at learning rate 0.1, starting from the mean label (see
+  :mod:`civiq.plans.boosting`).
 * Elastic net: ``LinearRegression`` without standardisation.  Spark scales the L2
   term by the label's deviation, so ``alpha, l1_ratio`` map to
   ``l1 = alpha·l1_ratio``, ``l2 = alpha·(1 - l1_ratio)·stddev_pop(y)``,
@@ -25,12 +18,12 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiq.plans.boosting import Combinations, fit_trees
 from civiq.plans.features import fit_encoder
-from civiq.session import shared_dir
 from civiq.schema import CATEGORICAL_COLUMNS
 
 LABEL = "duration"
@@ -84,30 +77,6 @@ def combination_stats(rows: DataFrame, columns=CATEGORICAL_COLUMNS, extra_keys=(
         (F.var_pop(label) * F.count(F.lit(1))).alias("_sse"))
 
 
-def compact(rows: DataFrame) -> DataFrame:
-    """Combination rows, checkpointed in partitions of about 50,000: each round of boosting
-    runs several jobs over them, whose time is mostly the number of tasks."""
-    shared_dir(rows.sparkSession)
-    rows = rows.checkpoint()
-    return rows.coalesce(max(1, rows.count() // 50_000)).checkpoint()
-
-
-def boosting_estimator(num_rounds: int = 100, max_depth: int = 3, min_leaf: int = 1,
-                       total_weight: float = 1.0, learning_rate: float = 0.1) -> GBTRegressor:
-    """Squared-loss boosting over weighted combination rows (label ``_resid``).
-
-    The input is one row per feature combination, so it is small.  The errors are
-    checkpointed every ten rounds: their lineage grows with each round, and so would the
-    time to schedule the next one."""
-    min_fraction = max(0.0, (min_leaf - 0.5) / total_weight) if min_leaf > 1 else 0.0
-    return GBTRegressor(
-        featuresCol="features", labelCol="_resid", weightCol="_w", predictionCol="_centred",
-        maxIter=num_rounds, maxDepth=max_depth, minInstancesPerNode=1,
-        minWeightFractionPerNode=min(min_fraction, 0.499999), stepSize=learning_rate / 2.0,
-        lossType="squared", subsamplingRate=1.0, maxBins=32, seed=FOREST_SEED,
-        checkpointInterval=10)
-
-
 def add_mean_stage(mean: float) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, _centred + CAST({mean!r} AS DOUBLE) AS prediction FROM __THIS__")
 
@@ -116,13 +85,10 @@ def fit_boosting(train_rows: DataFrame, encoder: PipelineModel | None = None,
                  **params) -> PipelineModel:
     """Encoder plus boosted trees started from the mean training duration."""
     encoder = encoder or fit_encoder(train_rows)
-    stats = combination_stats(train_rows)
-    total, mean = train_rows.agg(F.count(F.lit(1)), F.avg(LABEL)).first()
-    data = compact(encoder.transform(stats).withColumn("_resid", F.col("_mean") - F.lit(mean)).select(
-        "features", "_resid", "_w"))
+    rows = Combinations(encoder, combination_stats(train_rows))
     p = {**BOOSTING_PARAMS, **params}
-    model = boosting_estimator(p["num_rounds"], p["max_depth"], p["min_leaf"], float(total)).fit(data)
-    return PipelineModel(stages=[*encoder.stages, model, add_mean_stage(float(mean))])
+    model = fit_trees(train_rows.sparkSession, rows, p["max_depth"], p["min_leaf"], p["num_rounds"])
+    return PipelineModel(stages=[*encoder.stages, model, add_mean_stage(rows.start(rows.weight))])
 
 
 def elastic_net_params(label_std: float, alpha: float = 0.5, l1_ratio: float = 0.5) -> dict:

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from civiq.plans import models
@@ -74,17 +74,29 @@ def _category_rows(spark, n=400, seed=11):
                                        "province string, duration double")
 
 
-def test_grouped_boosting_equals_row_boosting(spark):
+def test_boosting_equals_single_trees_on_rows(spark):
+    """Each round as a tree of its own on the rows' errors; all trees count by 0.1, from the mean on."""
     rows = _category_rows(spark)
     encoder = fit_encoder(rows)
-    bundle = models.fit_boosting(rows, encoder=encoder, num_rounds=20, max_depth=3, min_leaf=1)
-    mean = rows.agg(F.avg("duration")).first()[0]
-    raw = GBTRegressor(featuresCol="features", labelCol="_resid", maxIter=20, maxDepth=3, stepSize=0.05,
-                       maxBins=32, seed=2023).fit(
-        encoder.transform(rows).withColumn("_resid", F.col("duration") - F.lit(mean)))
-    a = {r["ticket_id"]: r["prediction"] for r in models.predict(bundle, rows).collect()}
-    b = {r["ticket_id"]: r["prediction"] + mean for r in raw.transform(encoder.transform(rows)).collect()}
-    assert all(abs(a[k] - b[k]) < 1e-6 for k in a)
+    bundle = models.fit_boosting(rows, encoder=encoder, num_rounds=6, max_depth=3, min_leaf=4)
+    data = encoder.transform(rows).select("ticket_id", "duration", "features")
+    data = data.withColumn("f", F.lit(rows.agg(F.avg("duration")).first()[0]))
+    for _ in range(6):
+        data = data.withColumn("error", F.col("duration") - F.col("f")).persist()
+        tree = DecisionTreeRegressor(labelCol="error", maxDepth=3, minInstancesPerNode=4, predictionCol="step").fit(data)
+        data = tree.transform(data).withColumn("f", F.col("f") + 0.1 * F.col("step")).drop("step")
+    expected = {r["ticket_id"]: r["f"] for r in data.collect()}
+    got = {r["ticket_id"]: r["prediction"] for r in models.predict(bundle, rows).collect()}
+    assert got.keys() == expected.keys() and all(abs(got[k] - expected[k]) < 1e-6 for k in got)
+    importances = models.regressor_of(bundle).featureImportances.toArray()
+    assert importances.sum() == pytest.approx(1.0) and importances.min() >= 0
+
+
+def test_boosting_scores_unseen_categories_and_one_row(spark):
+    rows = _category_rows(spark, n=1)
+    other = rows.withColumn("type", F.lit("never seen"))
+    for given in (rows, other):
+        assert models.predict(models.fit_boosting(rows, num_rounds=2), given).first()["prediction"] == rows.first()["duration"]
 
 
 def test_forest_predicts_within_label_range_and_beats_mean(spark):
@@ -102,7 +114,7 @@ def test_boosting_search_scores_equal_row_level_cv(spark):
     from civiq.plans.tuning import search_boosting
     rows = _category_rows(spark, n=150, seed=13)
     folds = rows.select("ticket_id", (F.abs(F.hash("ticket_id")) % 3).cast("int").alias("fold"))
-    table, best, _ = search_boosting(rows, folds, candidates=[(2, 2, 3), (2, 2, 6)], k=3, parallelism=2)
+    table, best, _ = search_boosting(rows, folds, candidates=[(2, 2, 3), (2, 2, 6)])
     got = {r["num_rounds"]: r["mean_cv_mse"] for r in table.collect()}
     # brute force: fit on the rows of two folds, score the rows of the third
     joined = rows.join(folds, "ticket_id")

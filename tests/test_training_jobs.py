@@ -66,7 +66,7 @@ def test_streamed_predictions_equal_batch_predictions(spark, sf0001):
     store = SnapshotTable(spark, scratch_path(spark, "test-store"), base=table_path(sf0001, "ticket_store"))
     predictions = SnapshotTable(spark, scratch_path(spark, "test-predictions"))
     stream = feed_stream(spark, landing, max_files_per_trigger=1)
-    run_ingest_stream(spark, stream, store, scratch_path(spark, "test-stream"), bundle, predictions, compact_every=2)
+    run_ingest_stream(spark, stream, store, scratch_path(spark, "test-stream"), bundle, predictions)
     assert store.latest() == predictions.latest() == 3
     columns = ["ticket_id", "label_pos", "true", "predicted"]
     batch = duration.holdout(bundle, training_table(read_store(store), "hours")).select(*columns)
