@@ -217,3 +217,22 @@ def test_packing_is_gapless_and_exact(spark):
     lambda d: vectors.near_duplicate_vectors(d.selectExpr("doc_id vec_id", "array(1D) embedding", "1 label"))])
 def test_empty_tables_give_no_rows(spark, find):
     assert find(table(spark, [])).count() == 0
+
+
+def test_lines_meet_within_all_allowed_edits(spark):
+    """Lines changed at random in as many places as may differ, made up for the test; one edit is never missed."""
+    one, many = [], []
+    for i in range(600):
+        line = " ".join(prose(110))[: RND.randint(94, 106) if i % 2 else RND.randint(100, 700)].strip()
+        signs = list(line)
+        if i % 2:  # one edit, also of a blank, around the length from which lines may differ by more
+            at = RND.choice([k for k, c in enumerate(signs) if c == " "]) if i % 4 == 1 else RND.randrange(len(signs))
+            signs[at] = RND.choice(["", "x", signs[at] + "x"])
+        else:
+            for at in RND.sample(range(len(signs)), max(1, (len(signs)) // lines.EDIT_CHARS)):
+                signs[at] = "x"
+        (one if i % 2 else many).append((i, line, "".join(signs)))
+    rows = [(i, a) for i, a, _ in one + many] + [(1000 + i, b) for i, _, b in one + many]
+    found = {r["doc_id"] for r in lines.repeated_lines(table(spark, rows)).collect()}
+    assert found >= {1000 + i for i, *_ in one}
+    assert len(found & {1000 + i for i, *_ in many}) >= 0.99 * len(many) and min(found) >= 1000
