@@ -1,21 +1,22 @@
 """Versioned model bundles.
 
-``<root>/<model_name>/v00000003/`` holds one saved ``PipelineModel`` (encoder and
-regressor together) under ``model/`` and its input signature under
-``signature/``.  A version counts only once its ``_committed`` marker -- written
-last -- exists, so a crashed save is never loaded; ``latest`` is the greatest
-committed version.  Saving creates version ``v + 1`` and never overwrites.
+``<root>/<model_name>/models/`` holds saved ``PipelineModel`` folders, encoder and regressor
+together.  ``<root>/<model_name>/v00000003-../`` is a one-row table, written last, that names the
+folder of version 3, its input signature and its run.  A version counts only once that table is
+complete, so a crashed save is never loaded and its number is used by the next save.  Nothing is
+overwritten.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiq.sources.snapshots import path_exists, subfolders
+from civiq.sources.snapshots import attempt_path, committed_path, completed_children
 
 
 class ModelRegistry:
@@ -23,15 +24,8 @@ class ModelRegistry:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _dir(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:08d}"
-
     def versions(self, name: str) -> list[int]:
-        """Committed versions: those whose ``_committed`` marker carries _SUCCESS."""
-        base = f"{self.root}/{name}"
-        return sorted(int(n[1:]) for n in subfolders(self.spark, base)
-                      if n.startswith("v") and n[1:].isdigit()
-                      and path_exists(self.spark, f"{base}/{n}/_committed/_SUCCESS"))
+        return sorted({int(n[1:9]) for n in completed_children(self.spark, f"{self.root}/{name}", "v")})
 
     def latest(self, name: str) -> int | None:
         v = self.versions(name)
@@ -39,16 +33,11 @@ class ModelRegistry:
 
     def save(self, name: str, bundle: PipelineModel, signature: dict, run_name: str | None = None) -> int:
         """Save ``bundle`` as the next version of ``name``; returns the version."""
-        # numbers of interrupted saves are not used again
-        taken = [int(n[1:]) for n in subfolders(self.spark, f"{self.root}/{name}") if n.startswith("v") and n[1:].isdigit()]
-        version = max(taken, default=0) + 1
-        path = self._dir(name, version)
-        bundle.save(f"{path}/model")
+        version, folder = (self.latest(name) or 0) + 1, f"{self.root}/{name}/models/{uuid.uuid4().hex}"
+        bundle.save(folder)
         self.spark.createDataFrame(
-            [(json.dumps(signature), run_name)], "signature string, run_name string"
-        ).coalesce(1).write.parquet(f"{path}/signature")
-        self.spark.createDataFrame([(version,)], "version int").coalesce(1).write.parquet(
-            f"{path}/_committed")
+            [(folder, json.dumps(signature), run_name)], "folder string, signature string, run_name string"
+        ).coalesce(1).write.parquet(attempt_path(f"{self.root}/{name}", version))
         return version
 
     def resolve(self, name: str, version="latest") -> int:
@@ -64,10 +53,8 @@ class ModelRegistry:
 
     def load(self, name: str, version="latest") -> tuple[PipelineModel, dict, int]:
         v = self.resolve(name, version)
-        path = self._dir(name, v)
-        bundle = PipelineModel.load(f"{path}/model")
-        sig = json.loads(self.spark.read.parquet(f"{path}/signature").first()["signature"])
-        return bundle, sig, v
+        saved = self.spark.read.parquet(committed_path(self.spark, f"{self.root}/{name}", v)).first()
+        return PipelineModel.load(saved["folder"]), json.loads(saved["signature"]), v
 
 
 def signature_of(df: DataFrame, inputs, output: str = "prediction") -> dict:

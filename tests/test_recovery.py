@@ -5,11 +5,14 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from civiq.operators import feed, payloads
 from civiq.operators.ordering import prior_running_max
 from civiq.plans.ingest import advance_checkpoint, ingest, load_day, read_checkpoint, read_store
+from civiq.plans.registry import ModelRegistry
 from civiq.session import scratch_path
 from civiq.sources.snapshots import SnapshotTable
 from civiq.sources.tables import read_table, table_path
@@ -95,3 +98,20 @@ def test_changes_can_take_a_key_away(spark):
     table.write_changes(rows(("b", 4), ("b", 5)), 3)
     read = lambda v: sorted(r["n"] for r in table.read(v).collect())
     assert (read(1), read(2), read(3)) == ([0, 1, 1, 2], [0, 3], [0, 3, 4, 5])
+
+
+def test_an_interrupted_save_leaves_its_number_to_the_next(spark):
+    registry = ModelRegistry(spark, scratch_path(spark, "models"))
+    bundle = PipelineModel(stages=[SQLTransformer(statement="SELECT *, 1 AS prediction FROM __THIS__")])
+    assert registry.save("m", bundle, {"inputs": []}) == 1
+
+    class Broken:
+        def save(self, path):
+            bundle.save(path)
+            raise RuntimeError("stop")
+
+    with pytest.raises(RuntimeError, match="stop"):
+        registry.save("m", Broken(), {"inputs": []})
+    assert registry.latest("m") == 1 and registry.save("m", bundle, {"inputs": [1]}) == 2
+    loaded, signature, version = registry.load("m")
+    assert (signature, version) == ({"inputs": [1]}, 2) and loaded.transform(spark.range(1)).first()["prediction"] == 1
