@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from civiq import sql as S
 from civiq.functions import (
     duration_days,
     duration_hours,
-    is_missing,
     parse_decimal,
     parse_instant,
     parse_labels,
