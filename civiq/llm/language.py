@@ -22,15 +22,17 @@ from civiq.llm.words import chunks
 from civiq.session import shared_dir
 from civiq.sources.tables import read_table
 
-#: Frequent words whose counts every task holds.
+#: Most frequent words whose counts every task holds.
 HEAD = 150_000
 #: Classes in all, and those that are one word each.
 CLASSES, SINGLE = 128, 48
 HIDDEN, LANES, WINDOW = 24, 512, 16
-#: Documents that the network starts on, before all tasks go on from there.
+#: Documents that the network starts on, before all tasks go on from there; one of each partition at least.
 FIRST = 500
 #: The token that ends a text; no word is empty.
 END = b""
+#: Marks after a word that are no part of its ending.
+PUNCTUATION = b".,;:!?\"')"
 
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -45,6 +47,20 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
 
 
+def _frequent(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """The most frequent words, at most ``HEAD``, down to a count that no word is above and left out."""
+    level = F.floor(F.log("n") * 20).cast("int")  # single counts at first, then 5 % wide
+    left, least = HEAD, None
+    for at, words in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        left -= words
+        if left < 0:
+            break
+        least = at
+    if least is None:
+        return []
+    return sorted(((bytes(w), n) for w, n in counts.filter(level >= least).collect()), key=lambda r: (-r[1], r[0]))
+
+
 class Classes:
     """Class of every word: its own, or that of its last two bytes before punctuation."""
 
@@ -57,7 +73,7 @@ class Classes:
 
     @staticmethod
     def _ending(word: bytes) -> bytes:
-        return word.rstrip(b".,;:!?\"')")[-2:]
+        return word.rstrip(PUNCTUATION)[-2:]
 
     def of(self, word: bytes) -> int:
         own = self.own.get(word)
@@ -75,14 +91,14 @@ def _mass(classes: Classes):
 
 
 class _Index(dict):
-    """Place of a frequent word; for others, -1 - its class."""
+    """Place of a frequent word; for others, which have no class of their own, -1 - their class."""
 
     def __init__(self, words: dict[bytes, int], classes: Classes):
         super().__init__(words)
-        self.classes = classes
+        self.endings = {ending: -1 - k for ending, k in classes.shared.items()}
 
     def __missing__(self, word: bytes) -> int:
-        return -1 - self.classes.of(word)
+        return self.endings.get(word.rstrip(PUNCTUATION)[-2:], -1 - SINGLE)
 
 
 def _encode(head: list[tuple[bytes, int]], classes: Classes):
@@ -103,14 +119,20 @@ def _encode(head: list[tuple[bytes, int]], classes: Classes):
                     frequent = at[~rare]
                     kinds = np.where(rare, -1 - at, own[at])
                     rows.append((len(words), kinds.astype(np.uint8).tobytes(), len(frequent), logs[frequent].sum(),
-                                 [words[i] for i in np.flatnonzero(rare)]))
+                                 [words[i] for i in np.flatnonzero(rare).tolist()]))
                 part = batch[["id", "held_out"]].iloc[start: start + len(data)].reset_index(drop=True)
                 yield part.join(pd.DataFrame(rows, columns=["n_tokens", "classes", "known", "logs", "rare"]))
     return encode
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """The logistic function, in place."""
+    out = np.exp(np.negative(x, out=x), out=x)
+    out += 1
+    return np.reciprocal(out, out=out)
+
+
+_ONES = np.ones(CLASSES, np.float32)
 
 
 class Network:
@@ -140,10 +162,11 @@ class Network:
 
     def classes(self, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log-odds of the next class, their exponentials and the sums of these."""
-        out = state @ self.leave + self.bias
-        out -= out.max(axis=1, keepdims=True)
+        out = state @ self.leave
+        out += self.bias
+        np.clip(out, -80, 80, out=out)  # what single precision can take the exponential of
         odds = np.exp(out)
-        return out, odds, odds.sum(axis=1)
+        return out, odds, odds @ _ONES
 
     def learn(self, tokens: np.ndarray, state: np.ndarray) -> np.ndarray:
         """One window of backpropagation; ``tokens`` are the lanes' inputs and, last, a target more."""
@@ -159,9 +182,9 @@ class Network:
         for t in reversed(range(length)):
             before, update, reset, new, after = passed[t]
             _, error, total = self.classes(after)
-            error /= total[:, None]
-            error[lanes, tokens[:, t + 1]] -= 1
-            error /= len(tokens) * length
+            share = np.float32(1 / (len(tokens) * length))
+            error *= (share / total)[:, None]
+            error[lanes, tokens[:, t + 1]] -= share
             self.d_leave += after.T @ error
             self.d_bias += error.sum(axis=0)
             back += error @ self.leave.T
@@ -250,9 +273,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts = (texts.filter("not held_out").select("text").mapInPandas(_counts, "word binary, n bigint")
               .groupBy("word").agg(F.sum("n").alias("n")).filter("n > 0").checkpoint())
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # the checkpoint picks them in a task; collecting at once would send each partition's to the driver
-    head = sorted(((bytes(w), n) for w, n in counts.orderBy(F.desc("n"), "word").limit(HEAD).checkpoint().collect()),
-                  key=lambda r: (-r[1], r[0]))
+    head = _frequent(counts)
     classes = Classes(head)
     mass = np.full(CLASSES, 0.1)
     for k, m in counts.mapInPandas(_mass(classes), "k int, mass double").groupBy("k").sum("mass").collect():
@@ -270,7 +291,10 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     start = Network()
     start.bias[:] = np.log(mass / mass.sum())  # before it learns, it knows how frequent classes are
-    weights = averaged(learned, averaged(learned.limit(FIRST).coalesce(1), start.weights))
+    # a row's number holds its place within its partition in the lower 33 bits
+    place = F.col("row").bitwiseAND((1 << 33) - 1)
+    first = encoded.filter(~F.col("held_out") & (place < -(-FIRST // max(1, encoded.rdd.getNumPartitions()))))
+    weights = averaged(learned, averaged(first.select("classes").repartition(1), start.weights))
 
     # rare words' counts
     rare = (encoded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row")
