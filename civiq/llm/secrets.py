@@ -22,6 +22,8 @@ from civiq.sources.tables import read_table
 
 #: Most distinct examples of each kind that an automaton is inferred from, picked by hash.
 EXAMPLES = 1000
+#: Signs of an example that an automaton learns from; strings are scored whole, however long.
+DEPTH = 128
 KINDS = ("assign", "access", "hex", "format")
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS, _HEX = re.compile(r"AKIA[A-Z0-9]{16,}"), re.compile(r"[0-9a-f]{24,}")
@@ -52,7 +54,10 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 class Automaton:
-    """A probabilistic automaton over signs' classes, inferred by merging prefix-tree states."""
+    """A probabilistic automaton over signs' classes, inferred by merging prefix-tree states.
+
+    The tree is ``DEPTH`` signs deep; an example that goes on beyond it has no end there.
+    """
 
     def __init__(self, examples: list[str], confidence: float = 0.05):
         self.next: list[dict[str, int]] = [{}]
@@ -60,7 +65,7 @@ class Automaton:
         self.ends = [0]
         for example in examples:
             state = 0
-            for sign in example.translate(_SIGNS):
+            for sign in example[:DEPTH].translate(_SIGNS):
                 if sign not in self.next[state]:
                     self.next[state][sign] = len(self.next)
                     self.next.append({})
@@ -68,7 +73,7 @@ class Automaton:
                     self.ends.append(0)
                 self.taken[state][sign] = self.taken[state].get(sign, 0) + 1
                 state = self.next[state][sign]
-            self.ends[state] += 1
+            self.ends[state] += len(example) <= DEPTH
         self.slack = math.sqrt(0.5 * math.log(2 / confidence))
         self._merge()
 
@@ -119,6 +124,10 @@ class Automaton:
             else:
                 self.next[state][sign] = like
                 self._fold(like, tree)
+        # nothing leads back into the tree, so only the states kept are held and sent to tasks
+        number = {state: i for i, state in enumerate(kept)}
+        self.next = [{sign: number[to] for sign, to in self.next[k].items()} for k in kept]
+        self.taken, self.ends = [self.taken[k] for k in kept], [self.ends[k] for k in kept]
 
     def score(self, text: str) -> float:
         """Log-likelihood of a string's format; signs never seen in a state stay possible."""
@@ -133,11 +142,16 @@ class Automaton:
 def _report(credentials: list[Automaton], others: Automaton | None):
     known: dict[str, bool] = {}
 
+    def scored(text: str) -> bool:
+        return max(a.score(text) for a in credentials) > (others.score(text) if others else 0)
+
     def likely(text: str) -> bool:
+        if len(text) > DEPTH:  # long strings would fill the memory and hardly return
+            return scored(text)
         if text not in known:
             if len(known) > 100_000:
                 known.clear()
-            known[text] = max(a.score(text) for a in credentials) > (others.score(text) if others else 0)
+            known[text] = scored(text)
         return known[text]
 
     def listed(spans) -> str:
@@ -171,7 +185,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     strings = (scanned.select(F.explode(F.concat("base", "other")).alias("s"))
                .groupBy("s.kind", "s.value").count())
     picked = (strings.withColumn("r", F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")))
-              .filter(F.col("r") <= EXAMPLES).select("kind", "value").collect())
+              .filter(F.col("r") <= EXAMPLES).select("kind", F.substring("value", 1, DEPTH + 1).alias("value")).collect())
     examples = {k: [r["value"] for r in picked if r["kind"] == k] for k in KINDS}
     credentials = [Automaton(examples[k]) for k in KINDS[:3] if examples[k]]
     others = Automaton(examples["format"]) if examples["format"] else None

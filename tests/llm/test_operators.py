@@ -4,9 +4,13 @@ empty tables, repeated rows and extra columns.  All texts and credentials are ma
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+import string
+import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -95,6 +99,20 @@ def test_language_scores_and_counts(spark):
         assert r["train_tokens"] == sum(map(len, kept)) + len(kept)
         assert np.isfinite(r["score"]) and r["score"] < 0
     assert sum(r["score"] for r in got) > sum(r["base_score"] for r in got) * 1.05
+    counts = Counter(w for words in kept for w in [*words, ""])
+    size = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    for r in got:
+        words = [*(texts[r["doc_id"]] or "").lower().split(), ""]
+        assert r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 10 == 0)
+        assert r["n_known"] == sum(w in counts for w in words)
+        assert r["base_score"] == pytest.approx(sum(math.log10((counts[w] + 0.1) / size) for w in words))
+
+
+def test_frequent_words_stop_at_a_count(spark, monkeypatch):
+    counts = spark.createDataFrame([(b"a", 900), (b"b", 50), (b"c", 50), (b"d", 3), (b"e", 1), (b"f", 1)], "word binary, n bigint")
+    for most, words in ((6, 6), (5, 4), (2, 1), (0, 0)):
+        monkeypatch.setattr(language, "HEAD", most)
+        assert [w for w, _ in language._frequent(counts)] == [b"a", b"b", b"c", b"d", b"e", b"f"][:words]
 
 
 def test_archives_give_back_every_payload(spark):
@@ -194,6 +212,19 @@ def test_secrets_by_pattern(spark):
     assert got[900]["base_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+def test_secret_formats_from_long_strings_stay_small():
+    """Long encoded data, made up for this test, must not fill the memory of whoever learns from it."""
+    signs = "".join(RND.choices(string.ascii_letters + string.digits + "+/", k=200_000))
+    examples = [signs[i * 97: i * 97 + 100_000] for i in range(300)]
+    tracemalloc.start()
+    learned = secrets.Automaton(examples)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+    assert len(learned.next) == len(learned.taken) == len(learned.ends)
+    assert np.isfinite(learned.score(examples[0]))
+
+
 def test_packing_is_gapless_and_exact(spark):
     from tokenizers import Tokenizer
     rows = [(i, " ".join(prose(RND.randint(0, 900))) + " It's 3.5€ Ünï <|endoftext|>") for i in range(60)] + ODD
