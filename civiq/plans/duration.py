@@ -228,11 +228,14 @@ def latest_bundle(spark, data_dir: str, name: str = FOREST_NAME):
 
 
 def score_tickets_latest_model(spark, data_dir: str) -> DataFrame:
-    """Score every training row with the newest saved forest and its saved encoder."""
+    """Score every training row with the newest saved forest and its saved encoder, and print the first
+    ten pairs of actual and predicted durations."""
     bundle, sig, _ = latest_bundle(spark, data_dir, FOREST_NAME)
     rows = check_signature(training_table_hours(spark, data_dir), sig)
-    return models.predict(bundle, rows).select(
+    scored = models.predict(bundle, rows).select(
         *KEYS, F.col("duration").alias("true"), F.col("prediction").alias("predicted"))
+    scored.orderBy(*KEYS).show(10, truncate=False)
+    return scored
 
 
 def standardize_and_encode(spark, data_dir: str) -> DataFrame:
