@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from civiq.plans import models
+from civiq.plans import forest, models, tuning
 from civiq.plans.features import fit_encoder
 
 
@@ -127,3 +127,52 @@ def test_boosting_search_scores_equal_row_level_cv(spark):
             p = models.predict(bundle, held).select(((F.col("duration") - F.col("prediction")) ** 2).alias("e"))
             errs.append(p.agg(F.avg("e")).first()[0])
         assert got[n] == pytest.approx(sum(errs) / 3, rel=1e-6)
+
+
+def test_forest_equals_single_trees_on_its_bags(spark):
+    """Each tree as one of Spark's own on the rows, repeated as often as its bag holds them."""
+    rows = _category_rows(spark, n=150, seed=14)
+    encoder = fit_encoder(rows)
+    bundle = models.fit_forest(rows, encoder=encoder, num_trees=5, max_depth=3, min_leaf=4)
+    keyed = encoder.transform(rows).withColumn("key", F.xxhash64(
+        F.lit(models.FOREST_SEED), "ticket_id", "label_pos", "type", "district", "province", "duration")).orderBy("ticket_id").persist()
+    times = forest.draws(np.array([r[0] for r in keyed.select("key").collect()]), 5)
+    ids = [r[0] for r in keyed.select("ticket_id").collect()]
+    total = dict.fromkeys(ids, 0.0)
+    for tree in range(5):
+        bag = spark.createDataFrame([(i, int(n)) for i, n in zip(ids, times[:, tree])], "ticket_id string, n int")
+        data = keyed.join(bag, "ticket_id").filter("n > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "n")))
+        single = DecisionTreeRegressor(labelCol="duration", maxDepth=3, minInstancesPerNode=4).fit(data)
+        for r in single.transform(keyed).collect():
+            total[r["ticket_id"]] += r["prediction"] / 5
+    got = {r["ticket_id"]: r["prediction"] for r in models.predict(bundle, rows).collect()}
+    assert got.keys() == total.keys() and all(abs(got[k] - total[k]) < 1e-6 for k in got)
+
+
+def test_bags_are_poisson_draws():
+    times = forest.draws(np.random.default_rng(3).integers(-2**63, 2**63 - 1, 40_000), 7)
+    assert times.shape == (40_000, 7)
+    assert np.allclose(times.mean(axis=0), 1, atol=0.03) and np.allclose(times.var(axis=0), 1, atol=0.05)
+    assert np.abs(np.corrcoef(times.T) - np.eye(7)).max() < 0.03
+
+
+def test_forest_search_draws_bags_once_for_all_candidates(spark):
+    """A search is a handful of jobs, however many candidates it has, and scores forests fitted on the other folds."""
+    rows = _category_rows(spark, n=600, seed=15)
+    folds = rows.select("ticket_id", (F.abs(F.hash("ticket_id")) % 3).cast("int").alias("fold"))
+    candidates = [(d, m, n) for d in (1, 3) for m in (2, 5) for n in (15, 30)]
+    jobs = {}
+    for name, tried in (("one", candidates[:1]), ("all", candidates)):
+        spark.sparkContext.setJobGroup(f"forest-{name}", name)
+        table, best, _ = tuning.search_forest(rows, folds, tried)
+        jobs[name] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"forest-{name}"))
+    assert jobs["all"] <= jobs["one"] + 5
+    got = {(r["max_depth"], r["min_leaf"], r["num_trees"]): r["mean_cv_mse"] for r in table.collect()}
+    joined, errors = rows.join(folds, "ticket_id").persist(), []
+    for f in range(3):
+        bundle = models.fit_forest(joined.filter(F.col("fold") != f).drop("fold"), encoder=fit_encoder(rows),
+                                   max_depth=3, min_leaf=5, num_trees=30)
+        held = models.predict(bundle, joined.filter(F.col("fold") == f))
+        errors.append(held.agg(F.avg((F.col("duration") - F.col("prediction")) ** 2)).first()[0])
+    assert got[(3, 5, 30)] == pytest.approx(sum(errors) / 3, rel=1e-6)
+    assert got[(best["max_depth"], best["min_leaf"], best["num_trees"])] == min(got.values())
