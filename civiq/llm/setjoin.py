@@ -5,12 +5,13 @@
    look only at shingles whose hash falls in a fixed share of all values; the number of rare
    shingles filed is raised by over five standard deviations to make up for that, so a pair is
    missed with a chance below one in a million.  Filed neighbours connect into groups, and every
-   link lies inside a group.
+   link lies inside a group.  Samples also let documents meet that share only common passages;
+   where these chain many together, all shingles are looked at, which parts them again.
 3. Each group's sets are compared through index lists ordered by set size, in which all
    positions outside the sizes that can link are skipped.  A set that links with one already
    answered starts from that set's overlaps and only adds and subtracts the lists of the
    shingles in which the two differ.
-4. Only a forest of links leaves a task; long groups are compared in pairs of blocks.
+4. Only a forest of links leaves a task; large groups are compared in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -30,8 +31,12 @@ from civiq.sources.tables import read_table
 
 #: Least number of shingles from which a share of them is filed instead of all.
 SAMPLED_FROM = 64
-#: Sets compared at once within a group.
-BLOCK = 1024
+#: Groups of more sets are formed again from all shingles.
+LARGE = 256
+#: Most sets, and about the most shingles, in a block of a group.
+BLOCK = 4096
+BLOCK_SHINGLES = 1_000_000
+DESCRIBED = "id bigint, n bigint, f1 bigint, f2 bigint, levels array<struct<quota int, keys array<bigint>>>"
 
 
 def _levels(n: int, percent: int) -> set[int]:
@@ -41,8 +46,8 @@ def _levels(n: int, percent: int) -> set[int]:
     return set(range(level(n), level(n * 100 // percent) + 1))
 
 
-def _filed(percent: int):
-    """Per document: set size, fingerprint and the sampled shingles with the number to file."""
+def _filed(percent: int, sampled: bool = True):
+    """Per document: set size, fingerprint and the sampled shingles, or all, with the number to file."""
     def filed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["id"].to_numpy()
@@ -50,8 +55,8 @@ def _filed(percent: int):
                 rows = []
                 for doc, found in zip(ids[start:], shingle_sets(data)):
                     n = len(found)
-                    levels = []
-                    for level in _levels(n, percent) if n else ():
+                    levels = [] if sampled else [(n * (100 - percent) // 100 + 1, found.view(np.int64))]
+                    for level in _levels(n, percent) if n and sampled else ():
                         keys = found[(found >> np.uint64(40)) % np.uint64(1 << level) == 0]
                         missing = n * (100 - percent) / 100 / (1 << level)
                         quota = int(missing) + 1 if level == 0 else int(missing + 5 * missing ** 0.5 + 6)
@@ -141,6 +146,33 @@ def _compare(percent: int):
     return compare
 
 
+def _neighbours(described: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents next to each other among those that file a shingle."""
+    filed = (described.select("id", "n", F.posexplode("levels").alias("level", "l"))
+             .select("id", "n", "level", "l.quota", F.size("l.keys").alias("sampled"), F.explode("l.keys").alias("key")))
+    # shingles of one document only are the rarest; they count, but nobody shares them
+    shared = filed.withColumn("df", F.count("*").over(Window.partitionBy("key"))).filter("df > 1")
+    of_doc = Window.partitionBy("id", "level")
+    rare = (shared.withColumn("alone", F.col("sampled") - F.count("*").over(of_doc))
+            .withColumn("rank", F.row_number().over(of_doc.orderBy("df", "key")))
+            .filter("alone + rank <= quota"))
+    before = Window.partitionBy("key").orderBy("n", "id")
+    return (rare.select("id", F.lag("id").over(before).alias("other"), "n", F.lag("n").over(before).alias("m"))
+            .filter(F.col("m") * 100 >= F.col("n") * percent).select("id", "other"))
+
+
+def _groups(docs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """``(id, grp)`` of the documents that may link with another; links lie inside groups."""
+    groups = connected_components(_neighbours(distinct, percent)).withColumnRenamed("component", "grp")
+    large = groups.groupBy("grp").count().filter(F.col("count") > LARGE).select("grp").checkpoint()
+    if large.isEmpty():
+        return groups
+    whole = (docs.join(counted(groups.join(large, "grp", "left_semi").select("id")), "id", "left_semi").dropDuplicates(["id"])
+             .mapInPandas(_filed(percent, sampled=False), DESCRIBED))
+    parted = connected_components(_neighbours(whole, percent)).withColumnRenamed("component", "grp")
+    return groups.join(large, "grp", "left_anti").select("id", "grp").union(parted)
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       percent: int = 80) -> DataFrame:
     """Per row of ``docs``: ``(id_col, n_shingles, component_id)``.
@@ -154,26 +186,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     shared_dir(spark)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    described = docs.mapInPandas(_filed(percent), "id bigint, n bigint, f1 bigint, f2 bigint, "
-                                 "levels array<struct<quota int, keys array<bigint>>>").checkpoint()
+    described = docs.mapInPandas(_filed(percent), DESCRIBED).checkpoint()
     prints = described.filter("n > 0 and id is not null").groupBy("n", "f1", "f2").agg(F.min("id").alias("rep"))
 
     distinct = described.join(prints.select(F.col("rep").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    filed = (distinct.select("id", "n", F.posexplode("levels").alias("level", "l"))
-             .select("id", "n", "level", "l.quota", F.size("l.keys").alias("sampled"), F.explode("l.keys").alias("key")))
-    # shingles of one document only are the rarest; they count, but nobody shares them
-    shared = filed.withColumn("df", F.count("*").over(Window.partitionBy("key"))).filter("df > 1")
-    of_doc = Window.partitionBy("id", "level")
-    rare = (shared.withColumn("alone", F.col("sampled") - F.count("*").over(of_doc))
-            .withColumn("rank", F.row_number().over(of_doc.orderBy("df", "key")))
-            .filter("alone + rank <= quota"))
-    before = Window.partitionBy("key").orderBy("n", "id")
-    near = (rare.select("id", F.lag("id").over(before).alias("other"), "n", F.lag("n").over(before).alias("m"))
-            .filter(F.col("m") * 100 >= F.col("n") * percent).select("id", "other"))
-    groups = connected_components(near).withColumnRenamed("component", "grp")
+    groups = _groups(docs, distinct, percent).join(distinct.select("id", "n"), "id").checkpoint()
 
-    blocks = groups.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = groups.join(blocks, "grp").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).checkpoint()
+    blocks = groups.groupBy("grp").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    placed = groups.join(blocks, "grp").drop("n").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).checkpoint()
     sets = docs.join(counted(placed), "id").dropDuplicates(["id"]).mapInPandas(
         _sets, "id bigint, grp bigint, blocks int, block int, shingles binary")
     pairs = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

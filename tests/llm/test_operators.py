@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from civiq.llm import archives, benchmarks, language, lines, packing, quality, secrets, setjoin, toxicity, vectors
@@ -267,3 +268,19 @@ def test_lines_meet_within_all_allowed_edits(spark):
     found = {r["doc_id"] for r in lines.repeated_lines(table(spark, rows)).collect()}
     assert found >= {1000 + i for i, *_ in one}
     assert len(found & {1000 + i for i, *_ in many}) >= 0.99 * len(many) and min(found) >= 1000
+
+
+def test_documents_that_share_only_passages_are_not_compared(spark, monkeypatch):
+    """Texts made up for the test: most of each is its own, but a common passage chains their samples together."""
+    monkeypatch.setattr(setjoin, "LARGE", 20)
+    monkeypatch.setattr(setjoin, "BLOCK", 4)
+    passage, own = " ".join(prose(80)), [prose(190) for _ in range(300)]
+    copies = [(1000 + i, f"{passage} {edited(own[0], 1)}") for i in range(30)]
+    rows = [(i, f"{passage} {' '.join(words)}") for i, words in enumerate(own)] + copies
+    docs = table(spark, rows).selectExpr("doc_id id", "text")
+    described = docs.mapInPandas(setjoin._filed(80), setjoin.DESCRIBED)
+    sampled = setjoin.connected_components(setjoin._neighbours(described, 80)).groupBy("component").count()
+    assert sampled.agg({"count": "max"}).first()[0] > 100
+    assert {r["id"] for r in setjoin._groups(docs, described, 80).collect()} == {0, *dict(copies)}
+    got = {r["doc_id"]: r["component_id"] for r in setjoin.similar_documents(table(spark, rows)).collect()}
+    assert got == {i: 0 if i >= 1000 else i for i, _ in rows}
