@@ -2,9 +2,9 @@
 
 CSV is read with ``multiLine`` and ``"`` as both quote and escape, so quoted
 commas, doubled quotes and newlines inside a field survive; a multi-line CSV
-file cannot be split, so parallelism comes from landing many files.  Nothing
-infers types: schemas are given, and text stays text until a typed column is
-derived from it.
+file cannot be split, so parallelism comes from landing many files, and a
+written file ends after :data:`FILE_ROWS` rows.  Nothing infers types: schemas
+are given, and text stays text until a typed column is derived from it.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                      "nullValue": "", "emptyValue": '""', "encoding": "UTF-8"}
 
+#: Most rows in a written file, so that the tasks that read it back stay small.
+FILE_ROWS = 100_000
+
 
 def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType = FEED_FILE_SCHEMA) -> DataFrame:
     """Landed feed CSV with a header and an explicit schema; a value that is
@@ -50,7 +53,7 @@ def write_csv(df: DataFrame, path: str) -> str:
     """Header CSV without an index column, into a new folder ``path``.  Values
     round-trip through :func:`read_csv_as_text` / :func:`read_feed_csv`: nulls as
     empty fields, empty strings as ``""``, no white-space trimming."""
-    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
     return path
 
 
