@@ -113,27 +113,22 @@ class Reader(dict):
         return set().union(*map(self.__getitem__, tokens))
 
 
-def _sketches(ids: set[int]):
+def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Smallest shingle hashes under eight orders, by which copies of a text are known."""
     orders = mix(np.arange(1, 9, dtype=np.uint64))
-
-    def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch[batch["id"].isin(ids)]
-            for start, data in chunks(batch["text"]):
-                least = [[int(mix(s ^ o).min().view(np.int64)) for o in orders] if len(s) else [] for s in shingle_sets(data)]
-                yield pd.DataFrame({"id": batch["id"].iloc[start: start + len(data)], "least": least})
-    return sketches
+    for batch in batches:
+        for start, data in chunks(batch["text"]):
+            least = [[int(mix(s ^ o).min().view(np.int64)) for o in orders] if len(s) else [] for s in shingle_sets(data)]
+            yield pd.DataFrame({"id": batch["id"].iloc[start: start + len(data)], "least": least})
 
 
-def _used(restorer: Restorer, labels: dict[int, int]):
+def _used(restorer: Restorer):
     def used(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = Reader(restorer)
         for batch in batches:
             seen = Counter(), Counter()
-            for doc, text in zip(batch["id"], batch["text"]):
-                if doc in labels:
-                    seen[labels[doc]].update(reader.read(text) | {""})
+            for label, text in zip(batch["label"], batch["text"]):
+                seen[label].update(reader.read(text) | {""})
             yield pd.DataFrame([(f, label, n) for label in (0, 1) for f, n in seen[label].items()],
                                columns=["feature", "label", "n"])
     return used
@@ -166,14 +161,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     restorer = Restorer(counts)
 
     sample = {r["id"]: r["label"] for r in training_sample(labels, id_col, label_col, folds, fold).collect()}
+
+    def labelled() -> DataFrame:
+        # only these texts are sent to Python, as most tables hold far more texts than the sample
+        return texts.join(F.broadcast(docs.sparkSession.createDataFrame(list(sample.items()), "id bigint, label int")), "id")
+
     # copies of one toxic text would make all its words look toxic, so each text counts once
     seen: set[int] = set()
-    for doc, least in sorted(texts.mapInPandas(_sketches({d for d, toxic in sample.items() if toxic}),
-                                               "id bigint, least array<bigint>").collect()):
+    toxic_texts = labelled().filter("label = 1").select("id", "text")
+    for doc, least in sorted(toxic_texts.mapInPandas(_sketches, "id bigint, least array<bigint>").collect()):
         if not seen.isdisjoint(least):
             sample.pop(doc, None)
         seen.update(least)
-    used = (texts.mapInPandas(_used(restorer, sample), "feature string, label int, n bigint").groupBy("feature")
+    used = (labelled().select("label", "text").mapInPandas(_used(restorer), "feature string, label int, n bigint").groupBy("feature")
             .agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"), F.sum("n").alias("n")).checkpoint())
     whole = used.filter("feature = ''").first()
     toxic, clean = (whole["toxic"], whole["n"] - whole["toxic"]) if whole else (0, 0)

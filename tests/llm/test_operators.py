@@ -154,6 +154,25 @@ def test_toxicity_reads_disguised_words(spark):
     assert [got[i] for i in range(1000, 1004)] == [1, 1, 1, 0]
 
 
+def test_toxicity_sends_only_labelled_texts_to_the_tasks_that_learn(spark, monkeypatch):
+    read, used = spark.sparkContext.accumulator(0), toxicity._used
+
+    def counting(*given):
+        learn = used(*given)
+
+        def each(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+        return lambda batches: learn(each(batches))
+
+    monkeypatch.setattr(toxicity, "_used", counting)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id bigint, toxic int")
+    texts = table(spark, [(i, " ".join(prose(20))) for i in range(400)])
+    assert toxicity.score_toxicity(texts, labels).count() == 400
+    assert 0 < read.value <= 40
+
+
 def test_benchmark_passages_with_edits(spark):
     items = [(i, " ".join(prose(40))) for i in range(20)] + [(50, None), (51, "too short")]
     rows = [(i, " ".join(prose(50) + edited(items[i][1].split(), i % 5).split() + prose(50))) for i in range(20)]
