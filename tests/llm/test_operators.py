@@ -289,6 +289,23 @@ def test_lines_meet_within_all_allowed_edits(spark):
     assert len(found & {1000 + i for i, *_ in many}) >= 0.99 * len(many) and min(found) >= 1000
 
 
+def test_no_line_within_reach_is_missed(spark):
+    """Long words, no blanks, or one passage over and over, with all allowed edits spread evenly; made up for the test."""
+    def letters(n):
+        return "".join(RND.choices(string.ascii_lowercase, k=n))
+
+    rows = []
+    for i in range(300):
+        n = RND.randint(100, 600)
+        line = [" ".join(letters(RND.randint(9, 13)) for _ in range(60)), letters(600), letters(RND.randint(1, 20)) * 600][i % 3][:n].strip()
+        signs, step = list(line), len(line) // (len(line) // lines.EDIT_CHARS)
+        for at in range(step // 2, step * (len(line) // lines.EDIT_CHARS), step):
+            signs[at] = "X"
+        rows += [(i, line), (1000 + i, "".join(signs))]
+    found = {r["doc_id"] for r in lines.repeated_lines(table(spark, rows)).collect()}
+    assert found == {1000 + i for i in range(300)}
+
+
 def test_documents_that_share_only_passages_are_not_compared(spark, monkeypatch):
     """Texts made up for the test: most of each is its own, but a common passage chains their samples together."""
     monkeypatch.setattr(setjoin, "LARGE", 20)
