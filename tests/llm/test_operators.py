@@ -15,6 +15,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from civiq.llm import archives, benchmarks, language, lines, packing, quality, secrets, setjoin, toxicity, vectors
 
@@ -306,6 +307,24 @@ def test_no_line_within_reach_is_missed(spark):
     assert found == {1000 + i for i in range(300)}
 
 
+def test_long_lines_file_few_keys_and_work_them_out_once(spark, monkeypatch):
+    """A line of 400 characters may have eight edits, and each takes away two pieces at most."""
+    line = ("one more sentence here " * 20)[:400]
+    row = spark.createDataFrame([(line, 400)], "line string, chars int")
+    assert row.select(F.size(lines._keys(1))).first()[0] == 2 * 8 + 1
+
+    class Planned(Exception):
+        pass
+
+    def planned(self, *_):
+        raise Planned(self._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(type(row), "checkpoint", planned)
+    with pytest.raises(Planned) as plan:
+        lines._line_groups(row.withColumn("h", F.xxhash64("line")), 1)
+    assert str(plan.value).count("split(line#") == str(row.select(lines._keys(1))._jdf.queryExecution().optimizedPlan().toString()).count("split(line#")
+
+
 def test_documents_that_share_only_passages_are_not_compared(spark, monkeypatch):
     """Texts made up for the test: most of each is its own, but a common passage chains their samples together."""
     monkeypatch.setattr(setjoin, "LARGE", 20)
